@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.status import RUNNING
 from jobtrail.functions.text import strip_blank
 from jobtrail.functions.time import utc_date
-from jobtrail.operators.ordered import scan_by_key
+from jobtrail.operators.ordered import DEFAULT_CHUNK_ROWS, scan_by_key
 
 KEY = "work_order_code"
 VALUES = ["log_content", "job_status", "application_id", "run_id", "phase"]
@@ -136,14 +136,14 @@ def stale_running_keys(
     )
 
 
-def work_order_history(writes: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def work_order_history(writes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every distinct write of each key, numbered 1, 2, ... by (run_id, phase)."""
     scanned = scan_by_key(
         writes.select(KEY, "run_id", "phase", "job_status", "application_id", "written_at"),
         keys=[KEY],
         order=["run_id", "phase"],
         position=True,
-        num_chunks=num_chunks,
+        chunk_rows=chunk_rows,
         dedupe=True,
     )
     return scanned.select(
@@ -157,14 +157,14 @@ def work_order_history(writes: DataFrame, num_chunks: int | None = None) -> Data
     )
 
 
-def superseded_late_writes(writes: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def superseded_late_writes(writes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Writes queued after a write of the same key with larger (run_id, phase)."""
     scanned = scan_by_key(
         writes.select(KEY, "run_id", "phase", "written_at"),
         keys=[KEY],
         order=["run_id", "phase"],
         later_min=["written_at"],
-        num_chunks=num_chunks,
+        chunk_rows=chunk_rows,
         dedupe=True,
     )
     return scanned.where(F.col("written_at") > F.col("later_min_written_at")).select(
@@ -208,15 +208,17 @@ def heavy_work_orders(writes: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_keys_per_day(writes: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_keys_per_day(writes: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Writes per UTC day, and an estimate of the distinct keys written that day.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks; ``rsd`` is its
-    relative standard deviation.
+    The estimate is a DataSketches HLL sketch merged across tasks, so each
+    task ships one fixed-size sketch per day. The sketch keeps exact values
+    while a day has few keys and switches to the HLL estimate as it grows;
+    with ``lg_config_k`` = 14 its relative standard error is about 0.8%.
     """
     return writes.groupBy(utc_date(F.col("written_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("writes"),
-        F.approx_count_distinct(KEY, rsd).cast("double").alias("keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(KEY, lg_config_k)).cast("double").alias("keys"),
     )
 
 
@@ -314,7 +316,14 @@ def ledger_daily_replay(stored: DataFrame, writes: DataFrame) -> DataFrame:
     grid = days.select("day", F.explode(statuses).alias("job_status")).unionByName(
         per_day.where(F.col("day").isNull()).select("day", "job_status")
     )
-    filled = grid.join(per_day, ["day", "job_status"], "left").fillna(0, ["delta"])
+    # The stored baseline has a null day, so the days are matched null-safely.
+    known = per_day.select(
+        F.col("day").alias("_day"), F.col("job_status").alias("_status"), "delta"
+    )
+    on = F.col("day").eqNullSafe(F.col("_day")) & (F.col("job_status") == F.col("_status"))
+    filled = grid.join(known, on, "left").select(
+        "day", "job_status", F.coalesce(F.col("delta"), F.lit(0)).alias("delta")
+    )
     w = Window.partitionBy("job_status").orderBy(F.col("day").asc_nulls_first())
     counts = filled.withColumn(
         "rows", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))

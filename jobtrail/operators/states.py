@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.status import STATE_NAMES, is_final_state, state_code, state_name
 from jobtrail.functions.time import seconds_between
-from jobtrail.operators.ordered import scan_by_key, state_steps
+from jobtrail.operators.ordered import DEFAULT_CHUNK_ROWS, scan_by_key, state_steps
 
 
 def encode_status(state_changes: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def run_durations(launches: DataFrame, terminal: DataFrame) -> DataFrame:
     )
 
 
-def late_state_changes(state_changes: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def late_state_changes(state_changes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Callbacks that landed after a later event of the same run had landed.
 
     A row is late when some row of its run with a larger seq has a strictly
@@ -112,7 +112,7 @@ def late_state_changes(state_changes: DataFrame, num_chunks: int | None = None)
         keys=["run_id"],
         order=["seq"],
         later_min=["received_at"],
-        num_chunks=num_chunks,
+        chunk_rows=chunk_rows,
         dedupe=True,
     )
     late = scanned.where(F.col("received_at") > F.col("later_min_received_at"))
@@ -126,28 +126,30 @@ def late_state_changes(state_changes: DataFrame, num_chunks: int | None = None)
     )
 
 
-def state_timeline(state_changes: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def state_timeline(state_changes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each run's state history with repeated consecutive states collapsed.
 
     One row per run and step: step (from 1), state, first_seq and first_at of
     the step's first callback, and repeats (callbacks in the step).
     """
-    steps = state_steps(state_changes, num_chunks=num_chunks)
+    steps = state_steps(state_changes, chunk_rows=chunk_rows)
     agg = steps.groupBy("run_id", "step").agg(
-        F.min("seq").alias("first_seq"),
+        F.min_by(F.struct("seq", "state", "changed_at"), F.col("seq")).alias("_first"),
         F.count(F.lit(1)).alias("repeats"),
     )
-    starts = steps.where("is_start").select(
-        "run_id", "step", "state", F.col("changed_at").alias("first_at")
-    )
-    return agg.join(starts, ["run_id", "step"], "inner").select(
-        "run_id", "step", "state", "first_seq", "first_at", "repeats"
+    return agg.select(
+        "run_id",
+        "step",
+        F.col("_first.state").alias("state"),
+        F.col("_first.seq").alias("first_seq"),
+        F.col("_first.changed_at").alias("first_at"),
+        "repeats",
     )
 
 
-def state_transition_counts(state_changes: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def state_transition_counts(state_changes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """How often runs move from one state to the next, and in how many runs."""
-    steps = state_steps(state_changes, num_chunks=num_chunks)
+    steps = state_steps(state_changes, chunk_rows=chunk_rows)
     moves = steps.where(F.col("is_start") & F.col("has_prev")).select(
         F.col("prev_state").alias("from_state"), F.col("state").alias("to_state"), "run_id"
     )
