@@ -34,11 +34,23 @@ def with_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("decode_ok")).withColumn("lines", split_lines(F.col("log_text")))
 
 
+def _explode_lines(decoded: DataFrame, lines) -> DataFrame:
+    """Line rows (run_id, line_no, line) of an array column; null arrays give none.
+
+    The outer generator is used on purpose: for an inner one Spark infers a
+    ``size(lines) > 0`` filter and pushes it below the projections, which
+    inlines the decode and split into the filter and runs them again.
+    Dropping the empty rows after the generator keeps one decode per file.
+    """
+    exploded = decoded.select("run_id", F.posexplode_outer(lines).alias("line_no", "line"))
+    return exploded.where(F.col("line_no").isNotNull()).select(
+        "run_id", F.col("line_no").cast("int"), "line"
+    )
+
+
 def split_log_lines(decoded: DataFrame) -> DataFrame:
     """One row per line of every decodable log: run_id, line_no (from 0), line."""
-    return with_lines(decoded).select(
-        "run_id", F.posexplode("lines").alias("line_no", "line")
-    ).select("run_id", F.col("line_no").cast("int"), "line")
+    return _explode_lines(decoded, split_lines(F.col("log_text")))
 
 
 def mask_log_lines(line_rows: DataFrame) -> DataFrame:
@@ -87,9 +99,9 @@ def masked_line_counts(decoded: DataFrame) -> DataFrame:
 
 
 def _matching_lines(decoded: DataFrame, needle: str) -> DataFrame:
-    """Line rows of the logs whose text contains ``needle``, exploded lazily."""
-    candidates = decoded.where(F.col("decode_ok") & F.col("log_text").contains(needle))
-    return split_log_lines(candidates)
+    """Line rows of the logs whose text contains ``needle``; other logs are not split."""
+    text = F.col("log_text")
+    return _explode_lines(decoded, F.when(text.contains(needle), split_lines(text)))
 
 
 def mask_misses(decoded: DataFrame, payload_mark: str = "eyJ") -> DataFrame:

@@ -24,9 +24,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are costly to process one by one (whole log files).
+_SPREAD = {"log_files"}
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than there are.
+
+    A large table has many row groups and so many scan tasks; this is then a
+    no-op. A small file with few row groups would leave most cores idle while
+    each task decodes and splits whole log files, so its rows are dealt out
+    round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     reader = spark.read
     if name in RAW_TABLES:
         reader = reader.schema(RAW_TABLES[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if name in _SPREAD:
+        df = spread_small_scan(df)
+    return df
