@@ -84,6 +84,14 @@ def _text_or_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(NULL_TEXT))
 
 
+def _start_content() -> Column:
+    request_el = F.concat(F.lit(START_REQUEST_PREFIX), _text_or_null(F.col("request_text")))
+    app_el = F.concat(
+        F.lit(START_APP_PREFIX), _text_or_null(F.col("application_id")), F.lit(START_APP_SUFFIX)
+    )
+    return F.concat_ws("\n", mask_line(request_el), mask_line(app_el))
+
+
 def start_records(runs: DataFrame) -> DataFrame:
     """The RUNNING write of every run that launched without an error.
 
@@ -91,16 +99,11 @@ def start_records(runs: DataFrame) -> DataFrame:
     text and the application id line (``null`` printed for missing values).
     written_at is the launch time.
     """
-    request_el = F.concat(F.lit(START_REQUEST_PREFIX), _text_or_null(F.col("request_text")))
-    app_el = F.concat(
-        F.lit(START_APP_PREFIX), _text_or_null(F.col("application_id")), F.lit(START_APP_SUFFIX)
-    )
-    content = F.concat_ws("\n", mask_line(request_el), mask_line(app_el))
     return runs.where(~F.col("launch_error")).select(
         "run_id",
         F.lit(0).alias("phase"),
         "work_order_code",
-        content.alias("log_content"),
+        _start_content().alias("log_content"),
         F.lit(RUNNING).alias("job_status"),
         "application_id",
         F.col("launched_at").alias("written_at"),
@@ -128,6 +131,28 @@ def log_digest(decoded: DataFrame, marker: str = SQL_ERROR_MARKER) -> DataFrame:
     )
 
 
+def _final_status(has_error: Column) -> Column:
+    return (
+        F.when(has_error, F.lit(FAILED))
+        .when(F.col("launch_error"), F.lit(FAILED))
+        .otherwise(state_code(F.col("state")))
+    )
+
+
+def _final_content(status: Column, n_lines: Column, body: Column) -> Column:
+    return F.when(
+        status == FINISHED,
+        F.when(n_lines > 0, F.concat(F.lit(SUCCESS_BANNER + "\n"), body)).otherwise(
+            F.lit(SUCCESS_BANNER)
+        ),
+    ).otherwise(body)
+
+
+def _finalisable() -> Column:
+    """Completed, with a decodable or missing log."""
+    return F.col("completed") & (F.col("decode_ok").isNull() | F.col("decode_ok"))
+
+
 def final_facts(runs: DataFrame, digest: DataFrame) -> DataFrame:
     """Completed runs whose log is decodable or missing, with their final write.
 
@@ -137,16 +162,8 @@ def final_facts(runs: DataFrame, digest: DataFrame) -> DataFrame:
     log_content: when the status is FINISHED the success banner leads, then
     the masked lines, all joined with LF.
     """
-    done = runs.where(F.col("completed"))
-    joined = done.join(digest, "run_id", "left").where(
-        F.col("decode_ok").isNull() | F.col("decode_ok")
-    )
+    joined = runs.where(F.col("completed")).join(digest, "run_id", "left").where(_finalisable())
     has_error = F.coalesce(F.col("has_error"), F.lit(False))
-    status = (
-        F.when(has_error, F.lit(FAILED))
-        .when(F.col("launch_error"), F.lit(FAILED))
-        .otherwise(state_code(F.col("state")))
-    )
     n_lines = F.coalesce(F.col("lines"), F.lit(0))
     body = F.coalesce(F.col("masked_body"), F.lit(""))
     out = joined.select(
@@ -154,7 +171,7 @@ def final_facts(runs: DataFrame, digest: DataFrame) -> DataFrame:
         "work_order_code",
         "app_name",
         "is_async",
-        status.alias("job_status"),
+        _final_status(has_error).alias("job_status"),
         F.when(~F.col("launch_error"), F.col("application_id")).alias("application_id"),
         has_error.alias("has_error"),
         n_lines.alias("lines"),
@@ -162,15 +179,59 @@ def final_facts(runs: DataFrame, digest: DataFrame) -> DataFrame:
         "final_at",
         body.alias("_body"),
     )
-    content = F.when(
-        F.col("job_status") == FINISHED,
-        F.when(
-            F.col("lines") > 0, F.concat(F.lit(SUCCESS_BANNER + "\n"), F.col("_body"))
-        ).otherwise(F.lit(SUCCESS_BANNER)),
-    ).otherwise(F.col("_body"))
+    content = _final_content(F.col("job_status"), F.col("lines"), F.col("_body"))
     return out.withColumn("log_content", content).drop("_body")
 
 
+def run_writes(runs: DataFrame, digest: DataFrame) -> DataFrame:
+    """Both ledger writes of every run from one pass over runs joined with logs.
+
+    Each run row yields its start write (unless the launch failed) and its
+    final write (once completed with a decodable or missing log), so the runs
+    and the log digest are joined once for both kinds of write.
+    """
+    joined = runs.join(digest, "run_id", "left")
+    has_error = F.coalesce(F.col("has_error"), F.lit(False))
+    status = _final_status(has_error)
+    content = _final_content(
+        status, F.coalesce(F.col("lines"), F.lit(0)), F.coalesce(F.col("masked_body"), F.lit(""))
+    )
+    start = F.when(
+        ~F.col("launch_error"),
+        F.struct(
+            F.lit(0).alias("phase"),
+            _start_content().alias("log_content"),
+            F.lit(RUNNING).alias("job_status"),
+            F.col("application_id").alias("application_id"),
+            F.col("launched_at").alias("written_at"),
+        ),
+    )
+    final = F.when(
+        _finalisable(),
+        F.struct(
+            F.lit(1).alias("phase"),
+            content.alias("log_content"),
+            status.alias("job_status"),
+            F.when(~F.col("launch_error"), F.col("application_id")).alias("application_id"),
+            F.coalesce(F.col("final_at"), F.col("launched_at")).alias("written_at"),
+        ),
+    )
+    # An outer generator keeps Spark from inferring a filter that would be
+    # pushed below the join and compute the writes twice.
+    both = joined.select(
+        "run_id", "work_order_code", F.explode_outer(F.array(start, final)).alias("w")
+    ).where(F.col("w").isNotNull())
+    return both.select(
+        "run_id",
+        F.col("w.phase").alias("phase"),
+        "work_order_code",
+        F.col("w.log_content").alias("log_content"),
+        F.col("w.job_status").alias("job_status"),
+        F.col("w.application_id").alias("application_id"),
+        F.col("w.written_at").alias("written_at"),
+    )
+
+
 FINAL_STATUS_COLUMNS = [
     "run_id",
     "work_order_code",

@@ -81,9 +81,13 @@ class RunInputs:
     def runs(self) -> DataFrame:
         return run_ops.run_facts(self.requests, self.launches, self.terminal)
 
+    @cached_property
+    def digest(self) -> DataFrame:
+        return run_ops.log_digest(self.decoded_logs)
+
     @cached_property
     def final(self) -> DataFrame:
-        return run_ops.final_facts(self.runs, run_ops.log_digest(self.decoded_logs))
+        return run_ops.final_facts(self.runs, self.digest)
 
     @cached_property
     def start_writes(self) -> DataFrame:
@@ -96,4 +100,4 @@ class RunInputs:
     @cached_property
     def built_writes(self) -> DataFrame:
         """Start and final writes implied by the raw inputs, in the queue layout."""
-        return self.start_writes.unionByName(self.final_writes)
+        return run_ops.run_writes(self.runs, self.digest)

@@ -347,8 +347,7 @@ def build_ledger(tables: dict[str, DataFrame], stored: DataFrame | None) -> Data
     """The stored ledger merged with the writes that the raw tables imply."""
     requests = run_ops.resolve_job_key(parse_requests(tables["request_records"], keep_sent_name=True))
     runs = run_ops.run_facts(requests, tables["launches"], terminal_states(tables["state_changes"]))
-    final = run_ops.final_facts(runs, run_ops.log_digest(decode_logs(tables["log_files"])))
-    writes = run_ops.start_records(runs).unionByName(run_ops.final_records(final))
+    writes = run_ops.run_writes(runs, run_ops.log_digest(decode_logs(tables["log_files"])))
     return ledger_ops.upsert_ledger(writes, stored)
 
 
