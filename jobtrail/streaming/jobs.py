@@ -287,6 +287,9 @@ _KINDS = {
 }
 
 
+ACCEPTED_REQUESTS = StructType([*REQUESTS.fields]).add("app_name_sent", StringType())
+
+
 def job_ledger_stream(
     inputs: dict[str, DataFrame],
     stored: DataFrame,
@@ -298,12 +301,22 @@ def job_ledger_stream(
 
     ``inputs`` maps request_records, launches, state_changes and log_files to
     streaming DataFrames. They are unioned into one stream of tagged rows, so
-    one checkpoint orders all four. Each batch lands its rows under
-    ``<sink>/raw/<table>``, lists bad request bodies and undecodable logs, and
-    writes the ledger over everything landed so far as the batch's version
-    under ``<sink>/ledger``: the stored ledger merged with the start and final
-    writes the landed inputs imply. A run's start write shows before its final
-    write is known and is replaced once it is.
+    one checkpoint orders all four. Each batch:
+
+    1. lands its rows under ``<sink>/raw/<table>``, lists bad request bodies
+       (``<sink>/quarantine``) and undecodable logs (``<sink>/undecodable``);
+    2. accepts each run's first valid request (``<sink>/requests``);
+    3. finds the work orders whose runs it touched and recomputes their ledger
+       rows from everything landed for all runs of those work orders, merged
+       over their stored rows; the rows are the batch's part of
+       ``<sink>/ledger``.
+
+    A work order is recomputed whole, not patched: a log that arrives later
+    can turn a run's final write into none (an undecodable file), which no
+    merge of new writes could undo. A run's start write shows before its
+    final write is known and is replaced once it is. The ledger is, per work
+    order, its row in the latest part that holds it, else its stored row
+    (``read_job_ledger``).
     """
     spark = next(iter(inputs.values())).sparkSession
     envelope = None
@@ -316,7 +329,8 @@ def job_ledger_stream(
         ]
         tagged = inputs[name].select(F.lit(name).alias("kind"), *cols)
         envelope = tagged if envelope is None else envelope.unionByName(tagged)
-    raw = {name: BatchParts(spark, f"{sink}/raw/{name}", schema) for name, schema in _KINDS.items()}
+    raw = BatchParts(spark, f"{sink}/raw", envelope.schema)
+    accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS)
     ledger = BatchParts(spark, f"{sink}/ledger", LEDGER)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE)
     undecodable = BatchParts(
@@ -325,20 +339,52 @@ def job_ledger_stream(
         StructType().add("path", StringType()).add("run_id", LongType()).add("length", LongType()),
     )
 
+    def of_kind(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("kind") == name).select(f"{name}.*")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for name, parts in raw.items():
-            parts.write(batch.where(F.col("kind") == name).select(f"{name}.*"), batch_id)
-        landed = {
-            name: parts.read(before=batch_id + 1).drop(BATCH_ID) for name, parts in raw.items()
-        }
-        new = {
-            name: parts.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
-            for name, parts in raw.items()
-        }
+        batch.persist()
+        try:
+            update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        raw.write(batch, batch_id, partition_by=["kind"])
+        everything = raw.read(before=batch_id + 1)
+        landed = {n: of_kind(everything, n) for n in _KINDS}
+        new = {n: of_kind(batch, n) for n in _KINDS}
         bad = classify_request_records(new["request_records"]).where(F.col("reason").isNotNull())
         quarantine.write(bad.select(*QUARANTINE.fieldNames()), batch_id)
-        undecodable.write(decode_logs(new["log_files"]).where(~F.col("decode_ok")), batch_id)
-        ledger.write(build_ledger(landed, stored), batch_id)
+        new_logs = decode_logs(new["log_files"])
+        undecodable.write(new_logs.where(~F.col("decode_ok")), batch_id)
+
+        first = parse_requests(new["request_records"], keep_sent_name=True)
+        seen = accepted.read(before=batch_id).select("run_id")
+        accepted.write(first.join(seen, "run_id", "left_anti"), batch_id)
+        requests = run_ops.resolve_job_key(accepted.read(before=batch_id + 1).drop(BATCH_ID))
+
+        touched = (
+            first.select("run_id")
+            .unionByName(new["launches"].select("run_id"))
+            .unionByName(new["state_changes"].select("run_id"))
+            .unionByName(new_logs.select("run_id"))
+            .distinct()
+        )
+        keys = requests.join(touched, "run_id", "left_semi").select("work_order_code").distinct()
+        key_runs = requests.join(keys, "work_order_code", "left_semi")
+        run_ids = key_runs.select("run_id")
+        subset = {
+            "launches": landed["launches"].join(run_ids, "run_id", "left_semi"),
+            "state_changes": landed["state_changes"].join(run_ids, "run_id", "left_semi"),
+        }
+        logs = decode_logs(landed["log_files"]).join(run_ids, "run_id", "left_semi")
+        runs = run_ops.run_facts(
+            key_runs, subset["launches"], terminal_states(subset["state_changes"])
+        )
+        writes = run_ops.run_writes(runs, run_ops.log_digest(logs))
+        base = stored.join(keys, "work_order_code", "left_semi")
+        ledger.write(ledger_ops.upsert_ledger(writes, base), batch_id)
 
     return _start(envelope, handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
 
@@ -351,6 +397,12 @@ def build_ledger(tables: dict[str, DataFrame], stored: DataFrame | None) -> Data
     return ledger_ops.upsert_ledger(writes, stored)
 
 
-def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest ledger version of a ``job_ledger_stream`` sink."""
-    return BatchParts(spark, f"{sink}/ledger", LEDGER).latest()
+def read_job_ledger(spark: SparkSession, sink: str, stored: DataFrame) -> DataFrame:
+    """The ledger of a ``job_ledger_stream`` sink: per work order its row in the
+    latest part that holds it, else its stored row."""
+    parts = BatchParts(spark, f"{sink}/ledger", LEDGER).read()
+    row = F.struct(*[F.col(c) for c in ledger_ops.VALUES])
+    latest = parts.groupBy(ledger_ops.KEY).agg(F.max_by(row, F.col(BATCH_ID)).alias("r"))
+    latest = latest.select(ledger_ops.KEY, *[F.col(f"r.{c}").alias(c) for c in ledger_ops.VALUES])
+    untouched = stored.join(latest.select(ledger_ops.KEY), ledger_ops.KEY, "left_anti")
+    return latest.unionByName(untouched.select(*ledger_ops.LEDGER_COLUMNS))

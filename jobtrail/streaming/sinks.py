@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_ID = "batch_id"
 
@@ -26,13 +26,14 @@ class BatchParts:
     def part_path(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH_ID}={batch_id}"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            self.part_path(batch_id)
-        )
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.part_path(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
-        schema = StructType([*self.schema.fields]).add(BATCH_ID, "long")
+        schema = StructType([*self.schema.fields, StructField(BATCH_ID, LongType())])
         try:
             parts = self.spark.read.schema(schema).option("basePath", self.root).parquet(
                 f"{self.root}/{BATCH_ID}=*"

@@ -107,7 +107,7 @@ def test_job_ledger_stream(spark, scratch_dir):
         spark, folder, scratch_dir, tables,
         lambda s, sink, ck: jobs.job_ledger_stream(s, stored, sink, ck),
     )
-    got = jobs.read_job_ledger(spark, sink)
+    got = jobs.read_job_ledger(spark, sink, stored)
     assert spark_rows(got) == spark_rows(ledger.job_ledger_incremental(spark, folder))
 
 
