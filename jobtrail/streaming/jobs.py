@@ -89,22 +89,39 @@ def ledger_status_stream(
 ) -> StreamingQuery:
     """Keep a count of ledger keys per status while writes stream in.
 
-    The ledger parts are kept as in ``stream_ledger`` under ``<sink>/ledger``;
-    after each batch the counts of the merged ledger are written as that
-    batch's version under ``<sink>/counts``. A key whose status changes moves
-    from its old count to its new one, so the counts always sum to the keys.
+    The ledger parts are kept as in ``stream_ledger`` under ``<sink>/ledger``.
+    Each batch then looks only at the keys it wrote: their merged row before
+    the batch and after it. A key whose status changes leaves its old count
+    and joins its new one, so the counts always sum to the number of keys.
+    The batch's counts (the previous batch's counts, or the stored ledger's
+    before the first batch, plus these changes) are written as its version
+    under ``<sink>/counts``; a replayed batch recomputes the same version.
     """
     spark = writes.sparkSession
+    key = ledger_ops.KEY
     ledger_parts = BatchParts(spark, f"{sink}/ledger", LEDGER)
     counts = BatchParts(spark, f"{sink}/counts", STATUS_COUNTS)
+    stored_counts = stored.groupBy("job_status").agg(F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger_parts.write(ledger_ops.upsert_ledger(batch), batch_id)
-        merged = ledger_ops.upsert_ledger(
-            ledger_parts.read(before=batch_id + 1).drop(BATCH_ID), stored
+        winners = ledger_ops.upsert_ledger(batch)
+        ledger_parts.write(winners, batch_id)
+        keys = ledger_parts.read().where(F.col(BATCH_ID) == batch_id).select(key).distinct()
+        mine = stored.join(keys, key, "left_semi")
+        before = ledger_parts.read(before=batch_id).drop(BATCH_ID).join(keys, key, "left_semi")
+        after = ledger_parts.read(before=batch_id + 1).drop(BATCH_ID).join(keys, key, "left_semi")
+        old = ledger_ops.upsert_ledger(before, mine).select("job_status", F.lit(-1).alias("d"))
+        new = ledger_ops.upsert_ledger(after, mine).select("job_status", F.lit(1).alias("d"))
+        earlier = counts.read(before=batch_id)
+        last = earlier.select(F.max(BATCH_ID)).scalar()
+        base = stored_counts.where(last.isNull()).unionByName(
+            earlier.where(F.col(BATCH_ID) == last).drop(BATCH_ID)
         )
-        per_status = merged.groupBy("job_status").agg(F.count(F.lit(1)).alias("rows"))
-        counts.write(per_status, batch_id)
+        changes = old.unionByName(new).groupBy("job_status").agg(F.sum("d").alias("rows"))
+        total = base.unionByName(changes).groupBy("job_status").agg(
+            F.sum("rows").cast("long").alias("rows")
+        )
+        counts.write(total.where(F.col("rows") > 0), batch_id)
 
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger_status"), trigger)
 
