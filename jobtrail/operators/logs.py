@@ -98,6 +98,28 @@ def masked_line_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def run_log_digest(decoded: DataFrame, marker: str = SQL_ERROR_MARKER) -> DataFrame:
+    """One audit row per log file with a run id, without exploding its lines.
+
+    Columns: run_id, charset (null when undecodable), bytes, lines, masked_lines
+    (lines either masking rule replaces), error_lines (lines with the SQL error
+    marker) and has_error. Undecodable files have null counts.
+    """
+    lines = split_lines(F.col("log_text"))
+    masked = F.filter("_lines", lambda l: l.contains(BRACKET_MARK) | l.startswith(PREFIX_MARK))
+    errors = F.filter("_lines", lambda l: l.contains(marker))
+    rows = decoded.select("run_id", "charset", F.col("length").alias("bytes"), lines.alias("_lines"))
+    return rows.select(
+        "run_id",
+        "charset",
+        "bytes",
+        F.size("_lines").cast("long").alias("lines"),
+        F.when(F.col("_lines").isNotNull(), F.size(masked)).cast("long").alias("masked_lines"),
+        F.when(F.col("_lines").isNotNull(), F.size(errors)).cast("long").alias("error_lines"),
+        F.when(F.col("_lines").isNotNull(), F.size(errors) > 0).alias("has_error"),
+    ).withColumn("lines", F.when(F.col("charset").isNotNull(), F.col("lines")))
+
+
 def _matching_lines(decoded: DataFrame, needle: str) -> DataFrame:
     """Line rows of the logs whose text contains ``needle``; other logs are not split."""
     text = F.col("log_text")

@@ -106,3 +106,9 @@ def ledger_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Status mix of the ledger after each day of queued writes."""
     inputs = RunInputs(spark, folder)
     return ledger_ops.ledger_daily_replay(inputs.ledger_stored, inputs.ledger_writes)
+
+
+def ledger_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's daily versions: each key's rows with the days they held."""
+    inputs = RunInputs(spark, folder)
+    return ledger_ops.ledger_daily_history(inputs.ledger_stored, inputs.ledger_writes)

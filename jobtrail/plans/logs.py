@@ -70,3 +70,8 @@ def undecodable_logs(spark: SparkSession, folder: str) -> DataFrame:
 def log_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """File count and estimated median, 90th and 99th percentile of log size."""
     return log_ops.log_length_quantiles(RunInputs(spark, folder).log_files)
+
+
+def run_log_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit row per run's log: charset, bytes, lines, masked and error lines."""
+    return log_ops.run_log_digest(RunInputs(spark, folder).decoded_logs)

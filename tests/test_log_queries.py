@@ -183,3 +183,23 @@ def test_run_reports(spark, case):
     expected = [{"day": d, "job_status": s, "runs": n} for (d, s), n in daily.items()]
     df = runs.daily_run_summary(spark, folder)
     assert rows(df) == norm_rows(expected, df.columns)
+
+
+def test_run_log_digest(spark, case):
+    folder, _, decoded = case
+    expected = []
+    for d in decoded:
+        if d["run_id"] is None:
+            continue
+        if not d["decode_ok"]:
+            expected.append({"run_id": d["run_id"], "charset": None, "bytes": d["length"],
+                             "lines": None, "masked_lines": None, "error_lines": None,
+                             "has_error": None})
+            continue
+        ls = bf.split_lines(d["log_text"])
+        errors = sum(bf.MARKER in l for l in ls)
+        expected.append({"run_id": d["run_id"], "charset": d["charset"], "bytes": d["length"],
+                         "lines": len(ls), "masked_lines": sum(bf.rule(l) > 0 for l in ls),
+                         "error_lines": errors, "has_error": errors > 0})
+    df = logs.run_log_digest(spark, folder)
+    assert rows(df) == norm_rows(expected, df.columns)
