@@ -17,6 +17,6 @@ Modules:
     sinks      writers: versioned tables and the JDBC upsert
 """
 
-from jobtrail.session import configure_session, checkpoint_root
+from jobtrail.session import checkpoint_root, cluster_settings, configure_session
 
-__all__ = ["configure_session", "checkpoint_root"]
+__all__ = ["checkpoint_root", "cluster_settings", "configure_session"]

@@ -44,3 +44,31 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder on shared storage"
         )
     return root.rstrip("/")
+
+
+def cluster_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Settings suggested for running the ledger jobs on a large cluster.
+
+    - Adaptive execution re-plans joins and partition counts from runtime
+      sizes: it broadcasts a join side only once that side is measured small,
+      merges small shuffle partitions and splits skewed join partitions.
+    - ``shuffle_partitions`` is the starting count before merging; size it
+      so a partition holds a few hundred MB at the largest input.
+    - Scan splits of 256 MB keep tasks large enough for whole log files.
+    - The RocksDB state store keeps streaming state (per run and per key) off
+      the JVM heap, with changelog checkpoints.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **CHARSET_SETTINGS,
+    }

@@ -24,21 +24,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows are costly to process one by one (whole log files).
-_SPREAD = {"log_files"}
+# Tables whose rows are costly to process one by one (whole log files), with
+# the unique column used to spread them.
+_SPREAD = {"log_files": "path"}
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores when it yields fewer tasks than there are.
 
     A large table has many row groups and so many scan tasks; this is then a
     no-op. A small file with few row groups would leave most cores idle while
-    each task decodes and splits whole log files, so its rows are dealt out
-    round-robin first.
+    each task decodes and splits whole log files, so its rows are hashed on a
+    unique column first. Hashing (unlike round-robin) sends a row to the same
+    task when a stage is retried, without sorting the rows first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
@@ -49,5 +51,5 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         reader = reader.schema(RAW_TABLES[name])
     df = reader.parquet(table_path(folder, name))
     if name in _SPREAD:
-        df = spread_small_scan(df)
+        df = spread_small_scan(df, _SPREAD[name])
     return df
