@@ -51,10 +51,14 @@ def _field_kind(v: Column, name: str) -> Column:
 
 
 def _text_form(kind: Column, text: Column) -> Column:
-    """How a text field arrived: absent, null, empty, blank or filled."""
+    """How a text field arrived: absent, null, empty, blank or filled.
+
+    A value of another JSON type (a number, say) counts as filled.
+    """
     return (
         F.when(kind == "absent", F.lit("absent"))
         .when(kind == "null", F.lit("null"))
+        .when(kind != "STRING", F.lit("filled"))
         .when(text == "", F.lit("empty"))
         .when(is_blank(text), F.lit("blank"))
         .otherwise(F.lit("filled"))

@@ -148,3 +148,6 @@ def test_request_validation(spark):
     assert parsed[14].app_name == "bd-spark-dap-job"
     assert parsed[15].request_text == "导出"
     assert parsed[-9223372036854775808].app_name == "bd-spark-dap-job"
+    forms = {r.record_id: r.requestText_form for r in classify_request_records(records).collect()}
+    assert forms[14] == "filled" and forms[1] == "filled" and forms[16] == "absent"
+    assert {r.record_id: r.jobBizId_form for r in classify_request_records(records).collect()}[14] == "null"
