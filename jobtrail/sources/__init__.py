@@ -8,7 +8,7 @@ from jobtrail.sources.requests import (
     parse_requests,
     request_quarantine,
 )
-from jobtrail.sources.logs import decode_logs, read_log_directory
+from jobtrail.sources.logs import decode_logs, read_log_directory, read_log_stream
 
 __all__ = [
     "load_table",
@@ -19,4 +19,5 @@ __all__ = [
     "request_quarantine",
     "decode_logs",
     "read_log_directory",
+    "read_log_stream",
 ]

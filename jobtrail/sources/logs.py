@@ -16,6 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from jobtrail.functions.paths import run_id_from_path
 from jobtrail.session import configure_session
@@ -62,22 +70,50 @@ def decode_logs(
     )
 
 
+BINARY_FILE = StructType(
+    [
+        StructField("path", StringType(), False),
+        StructField("modificationTime", TimestampType(), False),
+        StructField("length", LongType(), False),
+        StructField("content", BinaryType(), True),
+    ]
+)
+
+
+def _as_log_files(files: DataFrame) -> DataFrame:
+    return files.select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
 def read_log_directory(spark: SparkSession, folder: str, pattern: str = "*.log") -> DataFrame:
     """Read log files below ``folder`` into the log_files layout.
 
     Uses Spark's binaryFile source, which keeps each file's path, time and
     length. A file becomes one row, so one log must fit in a task's memory
-    (the source caps a file at 2 GiB).
+    (the source caps a file at 2 GiB). The source skips zero-byte files; a
+    run without a file is treated as having an empty log, so the ledger is
+    the same, but charset counts and file lists need the landed table.
     """
-    return (
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(
-            "path",
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            "content",
-        )
     )
+    return _as_log_files(files)
+
+
+def read_log_stream(
+    spark: SparkSession, folder: str, pattern: str = "*.log", max_files: int = 1000
+) -> DataFrame:
+    """Log files landing below ``folder`` as a stream in the log_files layout."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files)
+        .load(folder)
+    )
+    return _as_log_files(files)

@@ -134,3 +134,44 @@ def test_jdbc_upsert(spark):
     kept = inputs.ledger_stored.join(rows.select("work_order_code"), "work_order_code", "left_anti")
     want = kept.select(*back.columns).unionByName(rows.select(*back.columns))
     assert spark_rows(back) == spark_rows(want)
+
+
+def test_command_line_ledger_once(spark, scratch_dir):
+    from jobtrail.streaming import run
+
+    folder = data_folder("sf0.001")
+    land(spark, folder, "ledger_writes", f"{scratch_dir}/landing", range(PARTS))
+    run.main(["ledger", "--landing", f"{scratch_dir}/landing", "--sink", f"{scratch_dir}/sink",
+              "--checkpoint", f"{scratch_dir}/ck", "--once", "--max-files", "1"])
+    got = jobs.read_stream_ledger(spark, f"{scratch_dir}/sink", RunInputs(spark, folder).ledger_stored)
+    assert spark_rows(got) == spark_rows(ledger.upsert_ledger(spark, folder))
+
+
+def test_log_files_landing_as_files(spark, scratch_dir):
+    import os
+
+    from jobtrail.sources.logs import read_log_stream
+
+    folder = data_folder("sf0.001")
+    files = load_table(spark, folder, "log_files").collect()
+    for f in files:
+        target = os.path.join(scratch_dir, "logs", f.path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as out:
+            out.write(bytes(f.content))
+    query = jobs.log_intake_stream(
+        read_log_stream(spark, f"{scratch_dir}/logs"), f"{scratch_dir}/sink", f"{scratch_dir}/ck"
+    )
+    query.processAllAvailable()
+    query.stop()
+    got = jobs.read_decoded_logs(spark, f"{scratch_dir}/sink")
+    nonempty = [f for f in files if f.length > 0]
+    assert got.count() == len(nonempty)
+    want = {f.path: None for f in nonempty}
+    for r in got.collect():
+        suffix = r.path.split("/logs/", 1)[1]
+        assert suffix in want
+    decoded = {r.path: r for r in logs.read_job_logs(spark, folder).collect()}
+    for r in got.collect():
+        base = decoded[r.path.split("/logs/", 1)[1]]
+        assert (r.run_id, r.charset, r.log_text) == (base.run_id, base.charset, base.log_text)
