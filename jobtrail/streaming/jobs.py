@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.status import is_final_state, state_code, state_name
 from jobtrail.operators import ledger as ledger_ops
 from jobtrail.operators import runs as run_ops
@@ -395,7 +396,13 @@ def job_ledger_stream(
             "launches": landed["launches"].join(run_ids, "run_id", "left_semi"),
             "state_changes": landed["state_changes"].join(run_ids, "run_id", "left_semi"),
         }
-        logs = decode_logs(landed["log_files"]).join(run_ids, "run_id", "left_semi")
+        # Pick the affected runs' files before decoding, so only those are decoded.
+        log_rows = landed["log_files"].join(
+            run_ids.withColumnRenamed("run_id", "_rid"),
+            run_id_from_path(F.col("path")) == F.col("_rid"),
+            "left_semi",
+        )
+        logs = decode_logs(log_rows)
         runs = run_ops.run_facts(
             key_runs, subset["launches"], terminal_states(subset["state_changes"])
         )
