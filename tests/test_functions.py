@@ -19,7 +19,7 @@ def one_column(spark, values, type_="string"):
 
 
 def test_blank(spark):
-    values = [None, "", " ", "\t\n", "　", " ", "\xa0", " a ", "  ", "​"]
+    values = [None, "", " ", "\t\n", "\u3000", "\u2007", "\xa0", " a ", "\u205f\u2000", "\u200b"]
     got = [r[0] for r in one_column(spark, values).select(is_blank(F.col("x"))).collect()]
     assert got == [True, True, True, True, True, False, False, False, True, False]
 
@@ -30,7 +30,7 @@ def test_job_key(spark):
         (2, None, "app", "app"),
         (3, "", "app", "app"),
         (4, "\t\n", "app", "app"),
-        (5, "　", "app", "app"),
+        (5, "\u3000", "app", "app"),
         (6, "\xa0", "app", "app"),
         (7, None, "bd-spark-dap-job", None),
         (8, None, "bd-spark-dap-job", ""),
@@ -54,8 +54,8 @@ def test_job_key(spark):
         ("\n", [""]),
         ("a\rb\r\n\nc\n\n", ["a", "b", "", "c", ""]),
         ("a\n\r", ["a", ""]),
-        ("﻿eyJ\n", ["﻿eyJ"]),
-        ("x y", ["x y"]),
+        ("\ufeffeyJ\n", ["\ufeffeyJ"]),
+        ("x\u2028y", ["x\u2028y"]),
     ],
 )
 def test_split_lines(spark, text, lines):
@@ -63,11 +63,11 @@ def test_split_lines(spark, text, lines):
 
 
 def test_masking(spark):
-    values = ["args [eyJ]", "eyJ [eyJ]", "eyJ", "eye test", " eyJ", "EYJ", "token=eyJ", "", "﻿eyJ"]
+    values = ["args [eyJ]", "eyJ [eyJ]", "eyJ", "eye test", " eyJ", "EYJ", "token=eyJ", "", "\ufeffeyJ"]
     out = one_column(spark, values).select(mask_rule(F.col("x")), mask_line(F.col("x"))).collect()
     bracket, prefix = "    ********<mask>**********", "********<mask>**********"
     assert [r[0] for r in out] == [1, 1, 2, 2, 0, 0, 0, 0, 0]
-    assert [r[1] for r in out] == [bracket, bracket, prefix, prefix, " eyJ", "EYJ", "token=eyJ", "", "﻿eyJ"]
+    assert [r[1] for r in out] == [bracket, bracket, prefix, prefix, " eyJ", "EYJ", "token=eyJ", "", "\ufeffeyJ"]
     again = spark.createDataFrame([(r[1],) for r in out], "x string").select(mask_line(F.col("x")))
     assert [r[0] for r in again.collect()] == [r[1] for r in out]
 
@@ -105,7 +105,7 @@ def test_decoding(spark):
     assert got["run_id=4/a.log"][1:3] == ("UTF-8", "һ")
     assert got["run_id=5/a.log"][1:3] == ("GBK", "€")
     assert got["run_id=6/a.log"] == (6, None, None, False)
-    assert got["run_id=7/a.log"][1:3] == ("UTF-8", "﻿eyJ\n")
+    assert got["run_id=7/a.log"][1:3] == ("UTF-8", "\ufeffeyJ\n")
     assert got["run_id=8/a.log"] == (8, "UTF-8", "", True)
     assert "no-run/a.log" not in got
     every = decode_logs(df, require_run_id=False).where("path = 'no-run/a.log'").collect()
