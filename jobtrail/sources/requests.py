@@ -73,24 +73,33 @@ def classify_request_records(records: DataFrame) -> DataFrame:
     app_name_sent (appName as sent), app_name (defaulted), is_async,
     request_text, and the arrival form of each field (``<field>_form``).
     """
-    v = F.try_parse_json(F.col("body"))
+    # The parsed body and the field types are produced by generators (inline of
+    # a one-element array). Filters on a generator's output cannot be pushed
+    # below it, so the validity filter that follows does not inline the parse
+    # into itself: each body is parsed once and each field typed once.
+    parsed = records.select(
+        "record_id",
+        "received_at",
+        "body",
+        F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))),
+    )
+    v = F.col("_v")
     trimmed = F.regexp_replace(
         F.col("body"), rf"\A{_JSON_SPACE}+|{_JSON_SPACE}+\z", ""
     )
     # try_parse_json stops after the first complete value, so text after the
     # object is caught by requiring the document to end where the object does.
-    parsed = F.col("_v")
     is_object = (
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT<")
+        v.isNotNull()
+        & F.schema_of_variant(v).startswith("OBJECT<")
         & trimmed.startswith("{")
         & trimmed.endswith("}")
     )
-    df = records.select("record_id", "received_at", "body", v.alias("_v")).select(
-        "*", is_object.alias("_is_object")
+    kinds = {f.name: _field_kind(v, f.name) for f in REQUEST_BODY.fields}
+    typed = F.struct(
+        is_object.alias("_is_object"), *[k.alias(f"_{name}_kind") for name, k in kinds.items()]
     )
-    kinds = {f.name: _field_kind(F.col("_v"), f.name) for f in REQUEST_BODY.fields}
-    df = df.select("*", *[k.alias(f"_{name}_kind") for name, k in kinds.items()])
+    df = parsed.select("record_id", "received_at", "body", "_v", F.inline(F.array(typed)))
 
     def kind(name: str) -> Column:
         return F.col(f"_{name}_kind")

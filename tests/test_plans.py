@@ -46,3 +46,11 @@ def test_ordered_scan_spreads_hot_key(spark):
     windows = [line for line in text.splitlines() if "Window [" in line]
     # Every window is either per (run, chunk) or over the per-chunk summaries.
     assert windows and all("_chunk" in w for w in windows)
+
+
+def test_request_bodies_parsed_once(spark):
+    from jobtrail.plans import runs
+
+    for df in (intake.parse_requests(spark, data_folder("sf0.001")),
+               runs.runs_table(spark, data_folder("sf0.001"))):
+        assert plan_text(df).count("parseJson") == 1
