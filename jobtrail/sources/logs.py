@@ -48,14 +48,23 @@ def decode_logs(
     configure_session(log_files.sparkSession)
     content = F.col("content")
     as_utf8 = content.cast("string")
-    utf8_ok = F.is_valid_utf8(as_utf8)
-    fallback_text = F.decode(content, fallback)
-    fallback_ok = ~fallback_text.contains(REPLACEMENT_CHAR)
-    charset = (
-        F.when(utf8_ok, F.lit(UTF8)).when(fallback_ok, F.lit(fallback))
+    # The UTF-8 check and then the fallback decode are produced by generators
+    # (inline of a one-element array): filters on their output cannot be
+    # pushed below them, so a later filter on decode_ok does not re-run the
+    # decoding inside itself. Each file is checked once and, if it is not
+    # UTF-8, decoded once.
+    checked = log_files.select(
+        "*", F.inline(F.array(F.struct(F.is_valid_utf8(as_utf8).alias("_utf8_ok"))))
     )
-    text = F.when(utf8_ok, as_utf8).when(fallback_ok, fallback_text)
-    out = log_files.select(
+    fallback_text = F.when(~F.col("_utf8_ok"), F.decode(content, fallback))
+    decoded = checked.select(
+        "*", F.inline(F.array(F.struct(fallback_text.alias("_fallback"))))
+    )
+    utf8_ok = F.col("_utf8_ok")
+    fallback_ok = ~F.col("_fallback").contains(REPLACEMENT_CHAR)
+    charset = F.when(utf8_ok, F.lit(UTF8)).when(fallback_ok, F.lit(fallback))
+    text = F.when(utf8_ok, as_utf8).when(fallback_ok, F.col("_fallback"))
+    out = decoded.select(
         "path",
         run_id_from_path(F.col("path")).alias("run_id"),
         charset.alias("charset"),

@@ -54,3 +54,14 @@ def test_request_bodies_parsed_once(spark):
     for df in (intake.parse_requests(spark, data_folder("sf0.001")),
                runs.runs_table(spark, data_folder("sf0.001"))):
         assert plan_text(df).count("parseJson") == 1
+
+
+def test_logs_decoded_once(spark):
+    from jobtrail.plans import ledger
+
+    for df in (logs.masked_logs(spark, data_folder("sf0.001")),
+               ledger.job_ledger(spark, data_folder("sf0.001"))):
+        lines = [l for l in plan_text(df).splitlines() if "StringDecode" in l]
+        assert len(lines) == 1 and "Generate" in lines[0]
+        checks = [l for l in plan_text(df).splitlines() if "isValid()" in l]
+        assert len(checks) == 1 and "Generate" in checks[0]
