@@ -203,3 +203,10 @@ def test_run_log_digest(spark, case):
                          "error_lines": errors, "has_error": errors > 0})
     df = logs.run_log_digest(spark, folder)
     assert rows(df) == norm_rows(expected, df.columns)
+
+
+def test_masked_text_is_stable(spark, case):
+    folder, _, _ = case
+    for r in logs.masked_logs(spark, folder).collect():
+        lines = bf.split_lines(r.masked_text)
+        assert "\n".join(bf.mask(l) for l in lines) == "\n".join(lines)
