@@ -31,7 +31,7 @@ from jobtrail.schemas import LAUNCHES, LEDGER, LOG_FILES, REQUEST_RECORDS, STATE
 from jobtrail.session import checkpoint_root
 from jobtrail.sources.logs import decode_logs
 from jobtrail.sources.requests import classify_request_records, parse_requests
-from jobtrail.streaming.sinks import BATCH_ID, BatchParts
+from jobtrail.streaming.sinks import BATCH_ID, BatchParts, read_initial, write_initial
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, name: str) -> str:
@@ -52,16 +52,20 @@ def stream_ledger(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    stored: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the ledger current as queued writes arrive.
 
-    Each batch's writes are reduced to one winner per key and written as the
-    batch's part. The ledger is the merge of the stored ledger and all parts
-    (``read_stream_ledger``); because the merge keeps the largest
-    (run_id, phase), a late older write or a replay changes nothing, and the
-    order of batches does not matter.
+    ``stored`` (the ledger before the stream) becomes the sink's initial
+    content, written once under ``<sink>/initial``. Each batch's writes are
+    reduced to one winner per key and written as the batch's part. The ledger
+    is the merge of the initial content and all parts (``read_stream_ledger``);
+    because the merge keeps the largest (run_id, phase), a late older write or
+    a replay changes nothing, and the order of batches does not matter.
     """
     spark = writes.sparkSession
+    if stored is not None:
+        write_initial(stored.select(*LEDGER.fieldNames()), sink)
     parts = BatchParts(spark, sink, LEDGER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,10 +74,10 @@ def stream_ledger(
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger"), trigger)
 
 
-def read_stream_ledger(spark: SparkSession, sink: str, stored: DataFrame | None) -> DataFrame:
-    """The ledger held by a ``stream_ledger`` sink, merged over the stored ledger."""
+def read_stream_ledger(spark: SparkSession, sink: str) -> DataFrame:
+    """The ledger held by a ``stream_ledger`` sink: its parts merged over its initial content."""
     parts = BatchParts(spark, sink, LEDGER).read().drop(BATCH_ID)
-    return ledger_ops.upsert_ledger(parts, stored)
+    return ledger_ops.upsert_ledger(parts, read_initial(spark, sink, LEDGER))
 
 
 STATUS_COUNTS = (
@@ -102,6 +106,7 @@ def ledger_status_stream(
     key = ledger_ops.KEY
     ledger_parts = BatchParts(spark, f"{sink}/ledger", LEDGER)
     counts = BatchParts(spark, f"{sink}/counts", STATUS_COUNTS)
+    write_initial(stored.select(*LEDGER.fieldNames()), f"{sink}/ledger")
     stored_counts = stored.groupBy("job_status").agg(F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -337,6 +342,7 @@ def job_ledger_stream(
     (``read_job_ledger``).
     """
     spark = next(iter(inputs.values())).sparkSession
+    write_initial(stored.select(*LEDGER.fieldNames()), f"{sink}/ledger")
     envelope = None
     for name, schema in _KINDS.items():
         cols = [
@@ -421,12 +427,15 @@ def build_ledger(tables: dict[str, DataFrame], stored: DataFrame | None) -> Data
     return ledger_ops.upsert_ledger(writes, stored)
 
 
-def read_job_ledger(spark: SparkSession, sink: str, stored: DataFrame) -> DataFrame:
+def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """The ledger of a ``job_ledger_stream`` sink: per work order its row in the
-    latest part that holds it, else its stored row."""
+    latest part that holds it, else its row in the sink's initial content."""
+    stored = read_initial(spark, f"{sink}/ledger", LEDGER)
     parts = BatchParts(spark, f"{sink}/ledger", LEDGER).read()
     row = F.struct(*[F.col(c) for c in ledger_ops.VALUES])
     latest = parts.groupBy(ledger_ops.KEY).agg(F.max_by(row, F.col(BATCH_ID)).alias("r"))
     latest = latest.select(ledger_ops.KEY, *[F.col(f"r.{c}").alias(c) for c in ledger_ops.VALUES])
+    if stored is None:
+        return latest
     untouched = stored.join(latest.select(ledger_ops.KEY), ledger_ops.KEY, "left_anti")
     return latest.unionByName(untouched.select(*ledger_ops.LEDGER_COLUMNS))

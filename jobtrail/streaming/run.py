@@ -59,7 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in ("ledger-status", "job-ledger") and stored is None:
         parser.error(f"{args.job} needs --stored")
     if args.job == "ledger":
-        query = jobs.stream_ledger(stream("ledger_writes"), args.sink, args.checkpoint, trigger)
+        query = jobs.stream_ledger(
+            stream("ledger_writes"), args.sink, args.checkpoint, trigger, stored=stored
+        )
     elif args.job == "ledger-status":
         query = jobs.ledger_status_stream(
             stream("ledger_writes"), stored, args.sink, args.checkpoint, trigger

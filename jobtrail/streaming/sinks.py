@@ -51,3 +51,21 @@ class BatchParts:
         parts = self.read()
         top = parts.select(F.max(BATCH_ID)).scalar()
         return parts.where(F.col(BATCH_ID) == top).drop(BATCH_ID)
+
+
+INITIAL = "initial"
+
+
+def write_initial(df: DataFrame, root: str) -> None:
+    """Write a sink's initial content once; a later call leaves it as it is."""
+    df.write.mode("ignore").parquet(f"{root.rstrip('/')}/{INITIAL}")
+
+
+def read_initial(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+    """A sink's initial content, or None when it has none."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{INITIAL}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None

@@ -54,9 +54,9 @@ def test_stream_ledger(spark, scratch_dir, scale):
     stored = RunInputs(spark, folder).ledger_stored
     sink = run_with_restart(
         spark, folder, scratch_dir, ["ledger_writes"],
-        lambda s, sink, ck: jobs.stream_ledger(s["ledger_writes"], sink, ck),
+        lambda s, sink, ck: jobs.stream_ledger(s["ledger_writes"], sink, ck, stored=stored),
     )
-    got = jobs.read_stream_ledger(spark, sink, stored)
+    got = jobs.read_stream_ledger(spark, sink)
     assert spark_rows(got) == spark_rows(ledger.upsert_ledger(spark, folder))
 
 
@@ -107,7 +107,7 @@ def test_job_ledger_stream(spark, scratch_dir):
         spark, folder, scratch_dir, tables,
         lambda s, sink, ck: jobs.job_ledger_stream(s, stored, sink, ck),
     )
-    got = jobs.read_job_ledger(spark, sink, stored)
+    got = jobs.read_job_ledger(spark, sink)
     assert spark_rows(got) == spark_rows(ledger.job_ledger_incremental(spark, folder))
 
 
@@ -142,8 +142,9 @@ def test_command_line_ledger_once(spark, scratch_dir):
     folder = data_folder("sf0.001")
     land(spark, folder, "ledger_writes", f"{scratch_dir}/landing", range(PARTS))
     run.main(["ledger", "--landing", f"{scratch_dir}/landing", "--sink", f"{scratch_dir}/sink",
+              "--stored", f"{folder}/ledger_stored.parquet",
               "--checkpoint", f"{scratch_dir}/ck", "--once", "--max-files", "1"])
-    got = jobs.read_stream_ledger(spark, f"{scratch_dir}/sink", RunInputs(spark, folder).ledger_stored)
+    got = jobs.read_stream_ledger(spark, f"{scratch_dir}/sink")
     assert spark_rows(got) == spark_rows(ledger.upsert_ledger(spark, folder))
 
 
