@@ -93,10 +93,6 @@ class RunInputs:
     def start_writes(self) -> DataFrame:
         return run_ops.start_records(self.runs)
 
-    @cached_property
-    def final_writes(self) -> DataFrame:
-        return run_ops.final_records(self.final)
-
     @cached_property
     def built_writes(self) -> DataFrame:
         """Start and final writes implied by the raw inputs, in the queue layout."""

@@ -419,14 +419,6 @@ def job_ledger_stream(
     return _start(envelope, handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
 
 
-def build_ledger(tables: dict[str, DataFrame], stored: DataFrame | None) -> DataFrame:
-    """The stored ledger merged with the writes that the raw tables imply."""
-    requests = run_ops.resolve_job_key(parse_requests(tables["request_records"], keep_sent_name=True))
-    runs = run_ops.run_facts(requests, tables["launches"], terminal_states(tables["state_changes"]))
-    writes = run_ops.run_writes(runs, run_ops.log_digest(decode_logs(tables["log_files"])))
-    return ledger_ops.upsert_ledger(writes, stored)
-
-
 def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """The ledger of a ``job_ledger_stream`` sink: per work order its row in the
     latest part that holds it, else its row in the sink's initial content."""
