@@ -101,3 +101,37 @@ def test_upsert_examples(spark):
     tie = spark.createDataFrame([("k", "stored", 4, "s", 5, 1)], schema)
     write = spark.createDataFrame([("k", "write", 5, None, 5, 1)], schema)
     assert upsert_ledger(write, tie).collect()[0].log_content == "write"
+
+
+def test_key_case_collisions_examples(spark):
+    from jobtrail.operators.ledger import key_case_collisions
+
+    schema = (
+        "work_order_code string, log_content string, job_status int, application_id string, "
+        "run_id long, phase int"
+    )
+    # Keys made up for the test: blanks at either end, case, and a no-break space.
+    stored = spark.createDataFrame(
+        [("WO1", "", 4, None, 1, 1), ("\u3000wo1 ", "", 4, None, 2, 1), ("Ärger", "", 4, None, 3, 1),
+         ("\xa0WO1", "", 4, None, 4, 1)],
+        schema,
+    )
+    writes = spark.createDataFrame(
+        [(5, 0, "wo1", "", 3, None, None), (6, 0, "ärger", "", 3, None, None)],
+        "run_id long, phase int, work_order_code string, log_content string, job_status int, "
+        "application_id string, written_at timestamp",
+    )
+    got = {r.norm: (r.variants, list(r.keys)) for r in key_case_collisions(stored, writes).collect()}
+    assert got == {
+        "wo1": (3, sorted(["WO1", "\u3000wo1 ", "wo1"])),
+        "ärger": (2, sorted(["Ärger", "ärger"])),
+    }
+
+
+def test_heavy_work_orders_threshold(spark):
+    from jobtrail.operators.ledger import heavy_work_orders
+
+    rows = [("HOT", i) for i in range(10)] + [(f"K{i}", i) for i in range(990)]
+    writes = spark.createDataFrame(rows, "work_order_code string, run_id long")
+    got = {r.work_order_code: r.share for r in heavy_work_orders(writes).collect()}
+    assert got == {"HOT": 0.01}
