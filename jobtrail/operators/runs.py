@@ -4,8 +4,8 @@ each run makes (a RUNNING start write and a final write).
 Every frame here has one row per run and is hash-partitioned by run_id after
 its aggregate, so the joins between requests, launches, terminal states and
 log digests line up on the same partitioning. The log side is reduced to a
-digest (error flag, line count, masked text) inside the scan's stage, so the
-only log data that crosses the network is the masked text, once.
+digest (error flag, line count, masked text) inside the scan's stage, so raw
+log bytes stay where they were read; the masked text is what joins its run.
 """
 
 from __future__ import annotations
