@@ -6,9 +6,15 @@ from jobtrail.sources.requests import (
     DEFAULT_APP_NAME,
     classify_request_records,
     parse_requests,
+    read_job_requests,
     request_quarantine,
 )
-from jobtrail.sources.logs import decode_logs, read_log_directory, read_log_stream
+from jobtrail.sources.logs import (
+    decode_logs,
+    read_job_logs,
+    read_log_directory,
+    read_log_stream,
+)
 
 __all__ = [
     "load_table",
@@ -16,8 +22,10 @@ __all__ = [
     "DEFAULT_APP_NAME",
     "classify_request_records",
     "parse_requests",
+    "read_job_requests",
     "request_quarantine",
     "decode_logs",
+    "read_job_logs",
     "read_log_directory",
     "read_log_stream",
 ]

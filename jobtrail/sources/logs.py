@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from jobtrail.functions.paths import run_id_from_path
+from jobtrail.schemas import LOG_FILES
 from jobtrail.session import configure_session
 
 REPLACEMENT_CHAR = "�"
@@ -126,3 +127,19 @@ def read_log_stream(
         .load(folder)
     )
     return _as_log_files(files)
+
+
+def read_job_logs(
+    spark: SparkSession, path: str, fallback: str = FALLBACK, files: bool = False
+) -> DataFrame:
+    """Read launcher logs at ``path`` and decode each as UTF-8, else wholly as ``fallback``.
+
+    ``path`` is a Parquet table in the log_files layout, or with ``files`` a
+    folder of plain log files (read with the binaryFile source, which skips
+    zero-byte files).
+    """
+    if files:
+        raw = read_log_directory(spark, path)
+    else:
+        raw = spark.read.schema(LOG_FILES).parquet(path)
+    return decode_logs(raw, fallback)

@@ -10,11 +10,12 @@ a quoted number or a fraction can be told from an integer without any Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from jobtrail.functions.text import is_blank
+from jobtrail.schemas import REQUEST_RECORDS
 
 # Name given to a request that arrives without an application name.
 DEFAULT_APP_NAME = "bd-spark-dap-job"
@@ -187,3 +188,9 @@ def request_quarantine(records: DataFrame) -> DataFrame:
     return classify_request_records(records).where(F.col("reason").isNotNull()).select(
         "record_id", "received_at", "body", "reason"
     )
+
+
+def read_job_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed request records (Parquet, request_records layout) at ``path``
+    and parse them into one typed request per run."""
+    return parse_requests(spark.read.schema(REQUEST_RECORDS).parquet(path))

@@ -28,3 +28,15 @@ def test_log_directory_matches_table(spark, scratch_dir):
         assert (r.run_id, r.charset, r.log_text, r.length) == (
             want.run_id, want.charset, want.log_text, want.length
         )
+
+
+def test_path_readers(spark):
+    from compare import spark_rows
+    from jobtrail.plans import intake
+    from jobtrail.sources import read_job_logs, read_job_requests
+
+    folder = data_folder("odd")
+    got = read_job_requests(spark, f"{folder}/request_records.parquet")
+    assert spark_rows(got) == spark_rows(intake.parse_requests(spark, folder))
+    decoded = read_job_logs(spark, f"{folder}/log_files.parquet").drop("modification_time")
+    assert spark_rows(decoded) == spark_rows(logs.read_job_logs(spark, folder))
