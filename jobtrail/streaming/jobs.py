@@ -26,7 +26,6 @@ from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.status import is_final_state, state_code, state_name
 from jobtrail.operators import ledger as ledger_ops
 from jobtrail.operators import runs as run_ops
-from jobtrail.operators.states import terminal_states
 from jobtrail.schemas import LAUNCHES, LEDGER, LOG_FILES, REQUEST_RECORDS, STATE_CHANGES
 from jobtrail.session import checkpoint_root
 from jobtrail.sources.logs import decode_logs
@@ -312,6 +311,34 @@ _KINDS = {
 
 ACCEPTED_REQUESTS = StructType([*REQUESTS.fields]).add("app_name_sent", StringType())
 
+FIRST_FINALS = (
+    StructType()
+    .add("run_id", LongType())
+    .add("final_seq", LongType())
+    .add("code", IntegerType())
+    .add("final_at", TimestampType())
+)
+
+
+def first_finals(state_changes: DataFrame) -> DataFrame:
+    """Per run with a final callback: the smallest final seq, its state code and time."""
+    finals = state_changes.where(is_final_state(F.col("state")))
+    return finals.groupBy("run_id").agg(
+        F.min("seq").alias("final_seq"),
+        F.min_by(state_code(F.col("state")), F.col("seq")).alias("code"),
+        F.min_by(F.col("changed_at"), F.col("seq")).alias("final_at"),
+    )
+
+
+def merge_first_finals(partials: DataFrame) -> DataFrame:
+    """The first final state per run from partial rows of ``first_finals``."""
+    merged = partials.groupBy("run_id").agg(
+        F.min("final_seq").alias("final_seq"),
+        F.min_by(F.col("code"), F.col("final_seq")).alias("code"),
+        F.min_by(F.col("final_at"), F.col("final_seq")).alias("final_at"),
+    )
+    return merged.select("run_id", state_name(F.col("code")).alias("state"), "final_at")
+
 
 def job_ledger_stream(
     inputs: dict[str, DataFrame],
@@ -326,13 +353,18 @@ def job_ledger_stream(
     streaming DataFrames. They are unioned into one stream of tagged rows, so
     one checkpoint orders all four. Each batch:
 
-    1. lands its rows under ``<sink>/raw/<table>``, lists bad request bodies
-       (``<sink>/quarantine``) and undecodable logs (``<sink>/undecodable``);
-    2. accepts each run's first valid request (``<sink>/requests``);
-    3. finds the work orders whose runs it touched and recomputes their ledger
-       rows from everything landed for all runs of those work orders, merged
-       over their stored rows; the rows are the batch's part of
-       ``<sink>/ledger``.
+    1. lands request, launch and log rows under ``<sink>/raw/<table>``, lists
+       bad request bodies (``<sink>/quarantine``) and undecodable logs
+       (``<sink>/undecodable``);
+    2. reduces its state callbacks to one row per run with a final state (the
+       smallest final seq, its state and time) under ``<sink>/finals``; the
+       first final state of a run is the minimum over these rows, so raw
+       callbacks - the largest input - are never read again;
+    3. accepts each run's first valid request (``<sink>/requests``);
+    4. finds the work orders whose runs it touched (a new request, launch, log
+       or final state) and recomputes their ledger rows from everything landed
+       for all runs of those work orders, merged over their stored rows; the
+       rows are the batch's part of ``<sink>/ledger``.
 
     A work order is recomputed whole, not patched: a log that arrives later
     can turn a run's final write into none (an undecodable file), which no
@@ -354,6 +386,7 @@ def job_ledger_stream(
         tagged = inputs[name].select(F.lit(name).alias("kind"), *cols)
         envelope = tagged if envelope is None else envelope.unionByName(tagged)
     raw = BatchParts(spark, f"{sink}/raw", envelope.schema)
+    finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS)
     accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS)
     ledger = BatchParts(spark, f"{sink}/ledger", LEDGER)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE)
@@ -374,10 +407,12 @@ def job_ledger_stream(
             batch.unpersist()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        raw.write(batch, batch_id, partition_by=["kind"])
+        raw.write(batch.where(F.col("kind") != "state_changes"), batch_id, partition_by=["kind"])
         everything = raw.read(before=batch_id + 1)
         landed = {n: of_kind(everything, n) for n in _KINDS}
         new = {n: of_kind(batch, n) for n in _KINDS}
+        new_finals = first_finals(new["state_changes"])
+        finals.write(new_finals, batch_id)
         bad = classify_request_records(new["request_records"]).where(F.col("reason").isNotNull())
         quarantine.write(bad.select(*QUARANTINE.fieldNames()), batch_id)
         new_logs = decode_logs(new["log_files"])
@@ -391,17 +426,17 @@ def job_ledger_stream(
         touched = (
             first.select("run_id")
             .unionByName(new["launches"].select("run_id"))
-            .unionByName(new["state_changes"].select("run_id"))
+            .unionByName(new_finals.select("run_id"))
             .unionByName(new_logs.select("run_id"))
             .distinct()
         )
         keys = requests.join(touched, "run_id", "left_semi").select("work_order_code").distinct()
         key_runs = requests.join(keys, "work_order_code", "left_semi")
         run_ids = key_runs.select("run_id")
-        subset = {
-            "launches": landed["launches"].join(run_ids, "run_id", "left_semi"),
-            "state_changes": landed["state_changes"].join(run_ids, "run_id", "left_semi"),
-        }
+        launches = landed["launches"].join(run_ids, "run_id", "left_semi")
+        run_finals = finals.read(before=batch_id + 1).drop(BATCH_ID).join(
+            run_ids, "run_id", "left_semi"
+        )
         # Pick the affected runs' files before decoding, so only those are decoded.
         log_rows = landed["log_files"].join(
             run_ids.withColumnRenamed("run_id", "_rid"),
@@ -409,9 +444,7 @@ def job_ledger_stream(
             "left_semi",
         )
         logs = decode_logs(log_rows)
-        runs = run_ops.run_facts(
-            key_runs, subset["launches"], terminal_states(subset["state_changes"])
-        )
+        runs = run_ops.run_facts(key_runs, launches, merge_first_finals(run_finals))
         writes = run_ops.run_writes(runs, run_ops.log_digest(logs))
         base = stored.join(keys, "work_order_code", "left_semi")
         ledger.write(ledger_ops.upsert_ledger(writes, base), batch_id)
