@@ -22,7 +22,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.status import is_final_state, state_code, state_name
 from jobtrail.operators import ledger as ledger_ops
 from jobtrail.operators import runs as run_ops
@@ -311,6 +310,15 @@ _KINDS = {
 
 ACCEPTED_REQUESTS = StructType([*REQUESTS.fields]).add("app_name_sent", StringType())
 
+LOG_DIGEST = (
+    StructType()
+    .add("run_id", LongType())
+    .add("decode_ok", BooleanType())
+    .add("has_error", BooleanType())
+    .add("lines", IntegerType())
+    .add("masked_body", StringType())
+)
+
 FIRST_FINALS = (
     StructType()
     .add("run_id", LongType())
@@ -353,18 +361,19 @@ def job_ledger_stream(
     streaming DataFrames. They are unioned into one stream of tagged rows, so
     one checkpoint orders all four. Each batch:
 
-    1. lands request, launch and log rows under ``<sink>/raw/<table>``, lists
-       bad request bodies (``<sink>/quarantine``) and undecodable logs
+    1. lists bad request bodies (``<sink>/quarantine``) and undecodable logs
        (``<sink>/undecodable``);
-    2. reduces its state callbacks to one row per run with a final state (the
-       smallest final seq, its state and time) under ``<sink>/finals``; the
-       first final state of a run is the minimum over these rows, so raw
-       callbacks - the largest input - are never read again;
-    3. accepts each run's first valid request (``<sink>/requests``);
-    4. finds the work orders whose runs it touched (a new request, launch, log
-       or final state) and recomputes their ledger rows from everything landed
-       for all runs of those work orders, merged over their stored rows; the
-       rows are the batch's part of ``<sink>/ledger``.
+    2. keeps what each run contributes, once: its first valid request
+       (``<sink>/requests``), its launch row (``<sink>/launches``), the digest
+       of its log file - decodable, error flag, line count, masked text -
+       (``<sink>/digests``), and, from its state callbacks, one row per run
+       with a final state: the smallest final seq, its state and time
+       (``<sink>/finals``; the first final state of a run is the minimum over
+       these rows, so raw callbacks, the largest input, are never read again);
+    3. finds the work orders whose runs it touched (a new request, launch, log
+       or final state) and recomputes their ledger rows from what is kept for
+       all runs of those work orders, merged over their stored rows; the rows
+       are the batch's part of ``<sink>/ledger``.
 
     A work order is recomputed whole, not patched: a log that arrives later
     can turn a run's final write into none (an undecodable file), which no
@@ -385,9 +394,10 @@ def job_ledger_stream(
         ]
         tagged = inputs[name].select(F.lit(name).alias("kind"), *cols)
         envelope = tagged if envelope is None else envelope.unionByName(tagged)
-    raw = BatchParts(spark, f"{sink}/raw", envelope.schema)
-    finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS)
     accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS)
+    launch_parts = BatchParts(spark, f"{sink}/launches", LAUNCHES)
+    digests = BatchParts(spark, f"{sink}/digests", LOG_DIGEST)
+    finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS)
     ledger = BatchParts(spark, f"{sink}/ledger", LEDGER)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE)
     undecodable = BatchParts(
@@ -407,12 +417,7 @@ def job_ledger_stream(
             batch.unpersist()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        raw.write(batch.where(F.col("kind") != "state_changes"), batch_id, partition_by=["kind"])
-        everything = raw.read(before=batch_id + 1)
-        landed = {n: of_kind(everything, n) for n in _KINDS}
         new = {n: of_kind(batch, n) for n in _KINDS}
-        new_finals = first_finals(new["state_changes"])
-        finals.write(new_finals, batch_id)
         bad = classify_request_records(new["request_records"]).where(F.col("reason").isNotNull())
         quarantine.write(bad.select(*QUARANTINE.fieldNames()), batch_id)
         new_logs = decode_logs(new["log_files"])
@@ -421,8 +426,12 @@ def job_ledger_stream(
         first = parse_requests(new["request_records"], keep_sent_name=True)
         seen = accepted.read(before=batch_id).select("run_id")
         accepted.write(first.join(seen, "run_id", "left_anti"), batch_id)
-        requests = run_ops.resolve_job_key(accepted.read(before=batch_id + 1).drop(BATCH_ID))
+        launch_parts.write(new["launches"], batch_id)
+        digests.write(run_ops.log_digest(new_logs), batch_id)
+        new_finals = first_finals(new["state_changes"])
+        finals.write(new_finals, batch_id)
 
+        requests = run_ops.resolve_job_key(accepted.read(before=batch_id + 1).drop(BATCH_ID))
         touched = (
             first.select("run_id")
             .unionByName(new["launches"].select("run_id"))
@@ -433,19 +442,12 @@ def job_ledger_stream(
         keys = requests.join(touched, "run_id", "left_semi").select("work_order_code").distinct()
         key_runs = requests.join(keys, "work_order_code", "left_semi")
         run_ids = key_runs.select("run_id")
-        launches = landed["launches"].join(run_ids, "run_id", "left_semi")
-        run_finals = finals.read(before=batch_id + 1).drop(BATCH_ID).join(
-            run_ids, "run_id", "left_semi"
-        )
-        # Pick the affected runs' files before decoding, so only those are decoded.
-        log_rows = landed["log_files"].join(
-            run_ids.withColumnRenamed("run_id", "_rid"),
-            run_id_from_path(F.col("path")) == F.col("_rid"),
-            "left_semi",
-        )
-        logs = decode_logs(log_rows)
-        runs = run_ops.run_facts(key_runs, launches, merge_first_finals(run_finals))
-        writes = run_ops.run_writes(runs, run_ops.log_digest(logs))
+
+        def kept(parts: BatchParts) -> DataFrame:
+            return parts.read(before=batch_id + 1).drop(BATCH_ID).join(run_ids, "run_id", "left_semi")
+
+        runs = run_ops.run_facts(key_runs, kept(launch_parts), merge_first_finals(kept(finals)))
+        writes = run_ops.run_writes(runs, kept(digests))
         base = stored.join(keys, "work_order_code", "left_semi")
         ledger.write(ledger_ops.upsert_ledger(writes, base), batch_id)
 
