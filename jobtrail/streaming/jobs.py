@@ -111,9 +111,22 @@ def ledger_status_stream(
         winners = ledger_ops.upsert_ledger(batch)
         ledger_parts.write(winners, batch_id)
         keys = ledger_parts.read().where(F.col(BATCH_ID) == batch_id).select(key).distinct()
-        mine = stored.join(keys, key, "left_semi")
-        before = ledger_parts.read(before=batch_id).drop(BATCH_ID).join(keys, key, "left_semi")
-        after = ledger_parts.read(before=batch_id + 1).drop(BATCH_ID).join(keys, key, "left_semi")
+
+        def slim(rows: DataFrame) -> DataFrame:
+            # Only the status and the order decide the counts, so the scan
+            # skips the log text and application id.
+            return rows.join(keys, key, "left_semi").select(
+                key,
+                F.lit(None).cast("string").alias("log_content"),
+                "job_status",
+                F.lit(None).cast("string").alias("application_id"),
+                "run_id",
+                "phase",
+            )
+
+        mine = slim(stored)
+        before = slim(ledger_parts.read(before=batch_id))
+        after = slim(ledger_parts.read(before=batch_id + 1))
         old = ledger_ops.upsert_ledger(before, mine).select("job_status", F.lit(-1).alias("d"))
         new = ledger_ops.upsert_ledger(after, mine).select("job_status", F.lit(1).alias("d"))
         earlier = counts.read(before=batch_id)
