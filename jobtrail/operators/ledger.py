@@ -34,6 +34,16 @@ WRITE_COLUMNS = ["run_id", "phase", KEY, "log_content", "job_status", "applicati
 _SRC = "_src"  # 0 stored row, 1 queued write
 
 
+def without_log_text(rows: DataFrame) -> DataFrame:
+    """Ledger rows or writes with log_content set to null.
+
+    Reports that only count statuses or look at ids merge these instead: the
+    merge's buffer is a struct, which Spark does not prune, so without this
+    every log text would be read and shuffled only to be dropped.
+    """
+    return rows.withColumn("log_content", F.lit(None).cast("string"))
+
+
 def _candidates(writes: DataFrame, stored: DataFrame | None, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = [KEY, *VALUES, *extra]
     cand = writes.select(*cols, F.lit(1).alias(_SRC))
@@ -123,6 +133,7 @@ def stale_running_keys(
 ) -> DataFrame:
     """Keys whose merged row is RUNNING and that got no write since ``cutoff``."""
     cut = F.lit(cutoff).cast("timestamp")
+    writes, stored = without_log_text(writes), without_log_text(stored)
     agg = _candidates(writes, stored, extra=("written_at",)).groupBy(KEY).agg(
         _winner().alias("w"),
         F.max("written_at").alias("last_written_at"),
@@ -302,7 +313,7 @@ def ledger_daily_replay(stored: DataFrame, writes: DataFrame) -> DataFrame:
     valid_to; a running sum of these deltas per status over the days gives
     the counts. That sum runs over at most (days x statuses) rows.
     """
-    history = ledger_daily_history(stored, writes)
+    history = ledger_daily_history(without_log_text(stored), without_log_text(writes))
     deltas = history.select(
         F.col("valid_from").alias("day"), "job_status", F.lit(1).alias("delta")
     ).unionByName(

@@ -46,7 +46,12 @@ def ledger_as_of(
 
 def ledger_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keys per status after merging the queued writes."""
-    return ledger_ops.ledger_status_summary(upsert_ledger(spark, folder))
+    inputs = RunInputs(spark, folder)
+    merged = ledger_ops.upsert_ledger(
+        ledger_ops.without_log_text(inputs.ledger_writes),
+        ledger_ops.without_log_text(inputs.ledger_stored),
+    )
+    return ledger_ops.ledger_status_summary(merged)
 
 
 def ledger_diff(spark: SparkSession, folder: str) -> DataFrame:

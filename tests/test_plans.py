@@ -33,10 +33,10 @@ def test_line_split_decodes_once(spark):
 
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(intake.resolve_job_key(spark, data_folder("sf0.001")))
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
+    schemas = re.findall(r"ReadSchema: (struct<[^>\n]*)", text)
     assert schemas and all("received_at" not in s for s in schemas)
     text = plan_text(states.terminal_states(spark, data_folder("sf0.001")))
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
+    schemas = re.findall(r"ReadSchema: (struct<[^>\n]*)", text)
     assert schemas and all("received_at" not in s for s in schemas)
 
 
@@ -65,3 +65,13 @@ def test_logs_decoded_once(spark):
         assert len(lines) == 1 and "Generate" in lines[0]
         checks = [l for l in plan_text(df).splitlines() if "isValid()" in l]
         assert len(checks) == 1 and "Generate" in checks[0]
+
+
+def test_status_reports_skip_log_text(spark):
+    from jobtrail.plans import ledger as ledger_plans
+
+    for df in (ledger_plans.ledger_status_summary(spark, data_folder("sf0.001")),
+               ledger_plans.stale_running_keys(spark, data_folder("sf0.001")),
+               ledger_plans.ledger_daily_replay(spark, data_folder("sf0.001"))):
+        schemas = re.findall(r"ReadSchema: (struct<[^>\n]*)", plan_text(df))
+        assert schemas and all("log_content" not in s for s in schemas)
