@@ -29,7 +29,14 @@ from jobtrail.schemas import LAUNCHES, LEDGER, LOG_FILES, REQUEST_RECORDS, STATE
 from jobtrail.session import checkpoint_root
 from jobtrail.sources.logs import decode_logs
 from jobtrail.sources.requests import classify_request_records, parse_requests
-from jobtrail.streaming.sinks import BATCH_ID, BatchParts, read_initial, write_initial
+from jobtrail.streaming.sinks import (
+    BATCH_ID,
+    BatchParts,
+    latest_base,
+    read_initial,
+    write_base,
+    write_initial,
+)
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, name: str) -> str:
@@ -45,12 +52,44 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
 
 # --- ledger from queued writes ---------------------------------------------
 
+def _merged_ledger(
+    spark: SparkSession,
+    root: str,
+    before: int | None = None,
+    keys: DataFrame | None = None,
+    slim: bool = False,
+) -> DataFrame:
+    """The ledger held by a folder of ledger parts, up to (not including) ``before``.
+
+    Starts from the newest compacted base below ``before``, else the initial
+    content, and merges the parts after it. With ``keys`` only those work
+    orders are read; with ``slim`` the log text is left out.
+    """
+    base, upto = latest_base(spark, root, LEDGER, before)
+    start = base if base is not None else read_initial(spark, root, LEDGER)
+    parts = BatchParts(spark, root, LEDGER).read(before=before)
+    parts = parts.where(F.col(BATCH_ID) > upto).drop(BATCH_ID)
+    frames = [parts] + ([start] if start is not None else [])
+    if keys is not None:
+        frames = [f.join(keys, ledger_ops.KEY, "left_semi") for f in frames]
+    if slim:
+        frames = [ledger_ops.without_log_text(f) for f in frames]
+    return ledger_ops.upsert_ledger(frames[0], frames[1] if len(frames) > 1 else None)
+
+
+def _compact(spark: SparkSession, root: str, batch_id: int, every: int | None) -> None:
+    """Every ``every`` batches, write the ledger so far as a base (never deleting parts)."""
+    if every and (batch_id + 1) % every == 0:
+        write_base(_merged_ledger(spark, root, before=batch_id + 1), root, batch_id)
+
+
 def stream_ledger(
     writes: DataFrame,
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
     stored: DataFrame | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the ledger current as queued writes arrive.
 
@@ -60,6 +99,10 @@ def stream_ledger(
     is the merge of the initial content and all parts (``read_stream_ledger``);
     because the merge keeps the largest (run_id, phase), a late older write or
     a replay changes nothing, and the order of batches does not matter.
+
+    With ``compact_every``, every that many batches the ledger so far is
+    written as a base (``<sink>/base/upto=<batch>``); readers then start from
+    the newest base and skip the parts it covers. Parts are never deleted.
     """
     spark = writes.sparkSession
     if stored is not None:
@@ -68,14 +111,14 @@ def stream_ledger(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(ledger_ops.upsert_ledger(batch), batch_id)
+        _compact(spark, sink, batch_id, compact_every)
 
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger"), trigger)
 
 
 def read_stream_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """The ledger held by a ``stream_ledger`` sink: its parts merged over its initial content."""
-    parts = BatchParts(spark, sink, LEDGER).read().drop(BATCH_ID)
-    return ledger_ops.upsert_ledger(parts, read_initial(spark, sink, LEDGER))
+    return _merged_ledger(spark, sink)
 
 
 STATUS_COUNTS = (
@@ -89,6 +132,7 @@ def ledger_status_stream(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep a count of ledger keys per status while writes stream in.
 
@@ -111,24 +155,15 @@ def ledger_status_stream(
         winners = ledger_ops.upsert_ledger(batch)
         ledger_parts.write(winners, batch_id)
         keys = ledger_parts.read().where(F.col(BATCH_ID) == batch_id).select(key).distinct()
-
-        def slim(rows: DataFrame) -> DataFrame:
-            # Only the status and the order decide the counts, so the scan
-            # skips the log text and application id.
-            return rows.join(keys, key, "left_semi").select(
-                key,
-                F.lit(None).cast("string").alias("log_content"),
-                "job_status",
-                F.lit(None).cast("string").alias("application_id"),
-                "run_id",
-                "phase",
-            )
-
-        mine = slim(stored)
-        before = slim(ledger_parts.read(before=batch_id))
-        after = slim(ledger_parts.read(before=batch_id + 1))
-        old = ledger_ops.upsert_ledger(before, mine).select("job_status", F.lit(-1).alias("d"))
-        new = ledger_ops.upsert_ledger(after, mine).select("job_status", F.lit(1).alias("d"))
+        # Only the status and the order decide the counts, so the scans skip
+        # the log text; only the keys this batch wrote are merged.
+        root = f"{sink}/ledger"
+        old = _merged_ledger(spark, root, batch_id, keys, slim=True).select(
+            "job_status", F.lit(-1).alias("d")
+        )
+        new = _merged_ledger(spark, root, batch_id + 1, keys, slim=True).select(
+            "job_status", F.lit(1).alias("d")
+        )
         earlier = counts.read(before=batch_id)
         last = earlier.select(F.max(BATCH_ID)).scalar()
         base = stored_counts.where(last.isNull()).unionByName(
@@ -139,6 +174,7 @@ def ledger_status_stream(
             F.sum("rows").cast("long").alias("rows")
         )
         counts.write(total.where(F.col("rows") > 0), batch_id)
+        _compact(spark, root, batch_id, compact_every)
 
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger_status"), trigger)
 

@@ -45,6 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--log-dir", help="folder where launcher log files land as plain files")
     parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    parser.add_argument(
+        "--compact-every", type=int, help="ledger sinks: write a compacted base every N batches"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"jobtrail stream {args.job}").getOrCreate()
@@ -60,11 +63,13 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} needs --stored")
     if args.job == "ledger":
         query = jobs.stream_ledger(
-            stream("ledger_writes"), args.sink, args.checkpoint, trigger, stored=stored
+            stream("ledger_writes"), args.sink, args.checkpoint, trigger, stored=stored,
+            compact_every=args.compact_every,
         )
     elif args.job == "ledger-status":
         query = jobs.ledger_status_stream(
-            stream("ledger_writes"), stored, args.sink, args.checkpoint, trigger
+            stream("ledger_writes"), stored, args.sink, args.checkpoint, trigger,
+            compact_every=args.compact_every,
         )
     elif args.job == "terminal-states":
         query = jobs.terminal_states_stream(stream("state_changes"), args.sink, args.checkpoint, trigger)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,3 +71,38 @@ def read_initial(spark: SparkSession, root: str, schema: StructType) -> DataFram
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return None
+
+
+BASE = "base"
+UPTO = "upto"
+
+
+def write_base(df: DataFrame, root: str, upto: int) -> None:
+    """Write a compacted base holding everything up to batch ``upto`` (once)."""
+    df.write.mode("ignore").parquet(f"{root.rstrip('/')}/{BASE}/{UPTO}={upto}")
+
+
+def latest_base(
+    spark: SparkSession, root: str, schema: StructType, before: int | None = None
+) -> tuple[DataFrame | None, int]:
+    """The newest compacted base (optionally below batch ``before``) and its batch.
+
+    Returns (rows, upto), or (None, -1) when there is no such base. A reader
+    takes the base and only the parts after ``upto``. The bases are found from
+    the file listing alone; no data is read to choose one.
+    """
+    folder = f"{root.rstrip('/')}/{BASE}"
+    try:
+        files = spark.read.schema(schema).option("basePath", folder).parquet(
+            f"{folder}/{UPTO}=*"
+        ).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None, -1
+    found = {int(m.group(1)) for f in files if (m := re.search(rf"/{UPTO}=(\d+)/", f))}
+    usable = [u for u in found if before is None or u < before]
+    if not usable:
+        return None, -1
+    upto = max(usable)
+    return spark.read.schema(schema).parquet(f"{folder}/{UPTO}={upto}"), upto

@@ -176,3 +176,28 @@ def test_log_files_landing_as_files(spark, scratch_dir):
     for r in got.collect():
         base = decoded[r.path.split("/logs/", 1)[1]]
         assert (r.run_id, r.charset, r.log_text) == (base.run_id, base.charset, base.log_text)
+
+
+def test_ledger_streams_with_compaction(spark, scratch_dir):
+    import os
+
+    folder = data_folder("odd")
+    stored = RunInputs(spark, folder).ledger_stored
+    sink = run_with_restart(
+        spark, folder, f"{scratch_dir}/a", ["ledger_writes"],
+        lambda s, sink, ck: jobs.stream_ledger(
+            s["ledger_writes"], sink, ck, stored=stored, compact_every=1
+        ),
+    )
+    assert os.listdir(f"{sink}/base")
+    got = jobs.read_stream_ledger(spark, sink)
+    assert spark_rows(got) == spark_rows(ledger.upsert_ledger(spark, folder))
+
+    sink = run_with_restart(
+        spark, folder, f"{scratch_dir}/b", ["ledger_writes"],
+        lambda s, sink, ck: jobs.ledger_status_stream(
+            s["ledger_writes"], stored, sink, ck, compact_every=2
+        ),
+    )
+    want = ledger.ledger_status_summary(spark, folder).select("job_status", "rows")
+    assert spark_rows(jobs.read_status_counts(spark, sink)) == spark_rows(want)
