@@ -403,6 +403,7 @@ def job_ledger_stream(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Maintain the job ledger from the four raw inputs arriving as streams.
 
@@ -424,6 +425,10 @@ def job_ledger_stream(
        all runs of those work orders, merged over their stored rows; the rows
        are the batch's part of ``<sink>/ledger``.
 
+    With ``compact_every``, every that many batches each table of the sink
+    is copied into one compacted folder, so later batches open one file set
+    instead of one per earlier batch.
+
     A work order is recomputed whole, not patched: a log that arrives later
     can turn a run's final write into none (an undecodable file), which no
     merge of new writes could undo. A run's start write shows before its
@@ -499,6 +504,9 @@ def job_ledger_stream(
         writes = run_ops.run_writes(runs, kept(digests))
         base = stored.join(keys, "work_order_code", "left_semi")
         ledger.write(ledger_ops.upsert_ledger(writes, base), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            for parts in (accepted, launch_parts, digests, finals, ledger):
+                parts.compact(batch_id)
 
     return _start(envelope, handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
 

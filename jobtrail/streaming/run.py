@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument(
-        "--compact-every", type=int, help="ledger sinks: write a compacted base every N batches"
+        "--compact-every", type=int, help="write a compacted copy of the sink every N batches"
     )
     args = parser.parse_args(argv)
 
@@ -80,7 +80,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         tables = ["request_records", "launches", "state_changes", "log_files"]
         query = jobs.job_ledger_stream(
-            {t: stream(t) for t in tables}, stored, args.sink, args.checkpoint, trigger
+            {t: stream(t) for t in tables}, stored, args.sink, args.checkpoint, trigger,
+            compact_every=args.compact_every,
         )
     query.awaitTermination()
 

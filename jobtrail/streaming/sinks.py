@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_ID = "batch_id"
+COPY = "compacted"
 
 
 class BatchParts:
@@ -35,6 +36,12 @@ class BatchParts:
         writer.parquet(self.part_path(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
+        """Every row so far (or of batches before ``before``), with ``batch_id``.
+
+        When a compacted copy (``compact``) covers the early batches, those
+        rows come from it, and the part folders it covers are pruned by batch
+        id rather than opened.
+        """
         schema = StructType([*self.schema.fields, StructField(BATCH_ID, LongType())])
         try:
             parts = self.spark.read.schema(schema).option("basePath", self.root).parquet(
@@ -46,8 +53,19 @@ class BatchParts:
             parts = self.spark.createDataFrame([], schema)
         if before is not None:
             parts = parts.where(F.col(BATCH_ID) < before)
+        base, upto = latest_base(self.spark, f"{self.root}/{COPY}", schema, before)
+        if base is not None:
+            parts = base.unionByName(parts.where(F.col(BATCH_ID) > upto))
         return parts
 
+    def compact(self, upto: int) -> None:
+        """Copy all rows of batches up to ``upto`` into one compacted copy.
+
+        Rows keep their batch id, so readers see the same table; parts are
+        never deleted.
+        """
+        write_base(self.read(before=upto + 1), f"{self.root}/{COPY}", upto)
+
     def latest(self) -> DataFrame:
         """The part with the largest batch id (for sinks that hold whole versions)."""
         parts = self.read()
@@ -78,8 +96,12 @@ UPTO = "upto"
 
 
 def write_base(df: DataFrame, root: str, upto: int) -> None:
-    """Write a compacted base holding everything up to batch ``upto`` (once)."""
-    df.write.mode("ignore").parquet(f"{root.rstrip('/')}/{BASE}/{UPTO}={upto}")
+    """Write the compacted base holding everything up to batch ``upto``.
+
+    Like a batch part, a base is replaced when its batch is replayed, so an
+    attempt cut off while writing it is never left half-written.
+    """
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BASE}/{UPTO}={upto}")
 
 
 def latest_base(

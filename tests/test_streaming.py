@@ -201,3 +201,18 @@ def test_ledger_streams_with_compaction(spark, scratch_dir):
     )
     want = ledger.ledger_status_summary(spark, folder).select("job_status", "rows")
     assert spark_rows(jobs.read_status_counts(spark, sink)) == spark_rows(want)
+
+
+def test_job_ledger_stream_with_compaction(spark, scratch_dir):
+    import os
+
+    folder = data_folder("odd")
+    stored = RunInputs(spark, folder).ledger_stored
+    tables = ["request_records", "launches", "state_changes", "log_files"]
+    sink = run_with_restart(
+        spark, folder, scratch_dir, tables,
+        lambda s, sink, ck: jobs.job_ledger_stream(s, stored, sink, ck, compact_every=1),
+    )
+    assert os.listdir(f"{sink}/digests/compacted/base")
+    got = jobs.read_job_ledger(spark, sink)
+    assert spark_rows(got) == spark_rows(ledger.job_ledger_incremental(spark, folder))
