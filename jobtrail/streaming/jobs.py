@@ -202,6 +202,7 @@ def terminal_states_stream(
     checkpoint: str | None = None,
     trigger: dict | None = None,
     dedupe_horizon: str = "2 days",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Track each run's first final state as callbacks arrive in landing order.
 
@@ -231,6 +232,8 @@ def terminal_states_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            parts.compact(batch_id)
 
     writer = (
         table.writeStream.outputMode("update")
@@ -275,6 +278,7 @@ def request_intake_stream(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Parse request bodies as they land; bad ones go to a quarantine.
 
@@ -297,6 +301,9 @@ def request_intake_stream(
         first = parse_requests(batch)
         seen = accepted.read(before=batch_id).select("run_id")
         accepted.write(first.join(seen, "run_id", "left_anti"), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            accepted.compact(batch_id)
+            quarantine.compact(batch_id)
 
     return _start(records, handle, _checkpoint(spark, checkpoint, "requests"), trigger)
 
@@ -326,6 +333,7 @@ def log_intake_stream(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Decode launcher log files as they land (rows in the log_files layout).
 
@@ -338,6 +346,8 @@ def log_intake_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(decode_logs(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            parts.compact(batch_id)
 
     return _start(log_files, handle, _checkpoint(spark, checkpoint, "logs"), trigger)
 

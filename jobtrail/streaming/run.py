@@ -72,11 +72,20 @@ def main(argv: list[str] | None = None) -> None:
             compact_every=args.compact_every,
         )
     elif args.job == "terminal-states":
-        query = jobs.terminal_states_stream(stream("state_changes"), args.sink, args.checkpoint, trigger)
+        query = jobs.terminal_states_stream(
+            stream("state_changes"), args.sink, args.checkpoint, trigger,
+            compact_every=args.compact_every,
+        )
     elif args.job == "requests":
-        query = jobs.request_intake_stream(stream("request_records"), args.sink, args.checkpoint, trigger)
+        query = jobs.request_intake_stream(
+            stream("request_records"), args.sink, args.checkpoint, trigger,
+            compact_every=args.compact_every,
+        )
     elif args.job == "logs":
-        query = jobs.log_intake_stream(stream("log_files"), args.sink, args.checkpoint, trigger)
+        query = jobs.log_intake_stream(
+            stream("log_files"), args.sink, args.checkpoint, trigger,
+            compact_every=args.compact_every,
+        )
     else:
         tables = ["request_records", "launches", "state_changes", "log_files"]
         query = jobs.job_ledger_stream(

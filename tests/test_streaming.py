@@ -216,3 +216,28 @@ def test_job_ledger_stream_with_compaction(spark, scratch_dir):
     assert os.listdir(f"{sink}/digests/compacted/base")
     got = jobs.read_job_ledger(spark, sink)
     assert spark_rows(got) == spark_rows(ledger.job_ledger_incremental(spark, folder))
+
+
+def test_intake_and_state_streams_with_compaction(spark, scratch_dir):
+    folder = data_folder("odd")
+    sink = run_with_restart(
+        spark, folder, f"{scratch_dir}/t", ["state_changes"],
+        lambda s, sink, ck: jobs.terminal_states_stream(s["state_changes"], sink, ck, compact_every=1),
+    )
+    assert spark_rows(jobs.read_terminal_states(spark, sink)) == spark_rows(
+        states.terminal_states(spark, folder)
+    )
+    sink = run_with_restart(
+        spark, folder, f"{scratch_dir}/r", ["request_records"],
+        lambda s, sink, ck: jobs.request_intake_stream(s["request_records"], sink, ck, compact_every=1),
+    )
+    requests, quarantine = jobs.read_intake(spark, sink)
+    assert spark_rows(requests) == spark_rows(intake.parse_requests(spark, folder))
+    assert spark_rows(quarantine) == spark_rows(intake.request_quarantine(spark, folder))
+    sink = run_with_restart(
+        spark, folder, f"{scratch_dir}/l", ["log_files"],
+        lambda s, sink, ck: jobs.log_intake_stream(s["log_files"], sink, ck, compact_every=1),
+    )
+    assert spark_rows(jobs.read_decoded_logs(spark, sink)) == spark_rows(
+        logs.read_job_logs(spark, folder)
+    )
