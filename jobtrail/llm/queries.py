@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobtrail.llm import scaled_sketch, url_rules
+from jobtrail.llm import scaled_sketch, url_rules, winnowing
 from jobtrail.sources.tables import load_table
 
 #: Rules of the URL filter: host, path, verdict.
@@ -17,6 +18,16 @@ URL_RULES = [
 ]
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Find benchmark passages in every document and flag the contaminated ones."""
+    found = winnowing.contamination(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        winnowing.is_contaminated().alias("contaminated"),
+    )
+
+
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and its half-edited text, and compare the two."""
     return scaled_sketch.half_edited(load_table(spark, folder, "documents"))
