@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import scaled_sketch, url_rules, winnowing
+from jobtrail.llm import ngram_join, scaled_sketch, url_rules, winnowing
 from jobtrail.sources.tables import load_table
 
 #: Rules of the URL filter: host, path, verdict.
@@ -33,6 +33,11 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     return scaled_sketch.half_edited(load_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose sets of five-word shingles are at least 80 percent alike."""
+    return ngram_join.similar_groups(load_table(spark, folder, "documents"))
+
+
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the URL of every page by the allow and block rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
