@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import ngram_join, scaled_sketch, url_rules, winnowing
+from jobtrail.llm import bpe_queue, grammar, ngram_join, scaled_sketch, url_rules, winnowing
+from jobtrail.llm.scratch import new_path
 from jobtrail.sources.tables import load_table
 
 #: Rules of the URL filter: host, path, verdict.
@@ -18,6 +21,25 @@ URL_RULES = [
 ]
 
 
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer file; its folder defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids as grammar-compressed shards and digest what reads back."""
+    path = new_path(spark, "token-ids")
+    grammar.write_table(load_table(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json", tokenizers))
+    return grammar.read_digests(spark.read.schema(grammar.TABLE).parquet(path))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with a many-language vocabulary, decode it, and digest both."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers)
+    return bpe_queue.round_trip(load_table(spark, folder, "documents"), ranks)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Find benchmark passages in every document and flag the contaminated ones."""
     found = winnowing.contamination(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))

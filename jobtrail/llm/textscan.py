@@ -72,11 +72,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return np.zeros(0, dtype=np.uint64)
     up, down = _Powers.upto(len(data) + 1)
     values = _BYTE_VALUES[data] * up[: len(data)]
-    edges = np.empty(2 * len(starts), dtype=np.int64)
-    edges[0::2], edges[1::2] = starts, ends
-    if edges[-1] == len(data):
-        values = np.append(values, np.uint64(0))
-    sums = np.add.reduceat(values, edges)[0::2]
+    if np.array_equal(starts[1:], ends[:-1]):
+        sums = np.add.reduceat(values[: ends[-1]], starts)
+    else:
+        edges = np.empty(2 * len(starts), dtype=np.int64)
+        edges[0::2], edges[1::2] = starts, ends
+        if edges[-1] == len(data):
+            values = np.append(values, np.uint64(0))
+        sums = np.add.reduceat(values, edges)[0::2]
     return mix(sums * down[starts] + (ends - starts).astype(np.uint64))
 
 
