@@ -17,6 +17,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from jobtrail.llm.pretokens import Encoder, ragged
 from jobtrail.llm.textscan import chunks
@@ -203,7 +204,7 @@ def encode(rows: DataFrame, rank_text: str, text: str = "text", keep: list[str]
     a rank file; its size is the vocabulary's, and it is broadcast.
     """
     keep = [name for name in rows.columns if name != text] if keep is None else keep
-    schema = rows.select(*keep).schema.add("ids", "array<int>")
+    schema = rows.select(*keep).schema.add("ids", ArrayType(IntegerType()))
     ranks = rows.sparkSession.sparkContext.broadcast(rank_text)
     return rows.select(*keep, text).mapInArrow(partial(_encode, ranks=ranks), schema)
 

@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import bpe_queue, grammar, ngram_join, scaled_sketch, url_rules, winnowing
+from jobtrail.llm import (
+    bpe_queue,
+    grammar,
+    language_crf,
+    length_histogram,
+    ngram_join,
+    scaled_sketch,
+    secret_layers,
+    subword_bag,
+    url_rules,
+    winnowing,
+)
 from jobtrail.llm.scratch import new_path
+from jobtrail.llm.subwords import remainder
 from jobtrail.sources.tables import load_table
 
 #: Rules of the URL filter: host, path, verdict.
@@ -34,6 +46,42 @@ def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return grammar.read_digests(spark.read.schema(grammar.TABLE).parquet(path))
 
 
+def token_length_histogram(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Histogram of encoded document lengths, with the totals of every context limit."""
+    lengths = length_histogram.encoded_lengths(load_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json", tokenizers))
+    return length_histogram.context_totals(lengths)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, in plain sight and under nested encodings."""
+    found = secret_layers.scan(load_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("findings", lambda x: x["depth"] == 0)
+    count = lambda kind: F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, secret_layers.KINDS),
+        F.sha2(secret_layers.as_text(plain), 256).alias("base_sha256"),
+        secret_layers.as_text(F.col("findings")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity; one fold in five is never learnt from."""
+    documents = load_table(spark, folder, "documents").select("doc_id", "text")
+    model = subword_bag.fit(documents, load_table(spark, folder, "labels"), folds=5, held_out=0)
+    return subword_bag.score(documents, model).select(
+        "doc_id", (remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; one fold in three is never learnt from."""
+    documents = load_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_crf.fit(documents, folds=3, held_out=1)
+    return language_crf.identify(documents, model, keep=["doc_id"]).select(
+        "doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with a many-language vocabulary, decode it, and digest both."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers)

@@ -123,9 +123,9 @@ class Words:
     first: np.ndarray
 
 
-def words(texts: Texts, table: np.ndarray, lower: bool = True) -> Words:
-    """The maximal runs of bytes in ``table``, after lower-casing A-Z if asked."""
-    data = LOWER[texts.data] if lower else texts.data
+def words(texts: Texts, table: np.ndarray, hashed: bool = True) -> Words:
+    """The maximal runs of bytes in ``table`` after lower-casing A-Z; hashes are left out if not asked for."""
+    data = LOWER[texts.data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = table[data]
     before = np.zeros(len(data) + 1, dtype=bool)
@@ -136,7 +136,8 @@ def words(texts: Texts, table: np.ndarray, lower: bool = True) -> Words:
     borders = borders[inside[borders] & before[borders]]
     edges = np.sort(np.concatenate([np.flatnonzero(edges), borders, borders]))
     starts, ends = edges[0::2], edges[1::2]
-    return Words(starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, texts.offsets))
+    hashes = span_hashes(data, starts, ends) if hashed else np.zeros(0, dtype=np.uint64)
+    return Words(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
