@@ -30,7 +30,7 @@ SAMPLE_CHARS = 16_000
 #: Words in a passage, at most.
 PASSAGE = 16
 
-_SIZES, _BITS, _DIMENSIONS = (3, 4, 5), 17, 8
+_SIZES, _BITS, _DIMENSIONS = (3, 4, 5), 17, 4
 
 
 @dataclass
@@ -90,7 +90,7 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
     label = labels[text].astype(float)
     sizes = np.maximum(np.bincount(owner, minlength=base), 1)
     random = np.random.default_rng(1)
-    embeddings = random.normal(0, 0.1, (1 << _BITS, _DIMENSIONS))
+    embeddings = random.normal(0, 0.1, (1 << _BITS, _DIMENSIONS)).astype(np.float32)
     softmax, bias = random.normal(0, 1, (_DIMENSIONS, 2)), np.zeros(2)
     adam = Adam(0.1)
     chosen = random.random(base) < 0.25  # at first, a passage has its text's label
@@ -102,13 +102,13 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
             direction = softmax[:, 1] - softmax[:, 0]
             odds = np.bincount(some_owner, (embeddings @ direction)[some_bucket], minlength=base) / sizes + bias[1] - bias[0]
             error = (label - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))) * share
-            pull = np.bincount(some_bucket, (error / sizes)[some_owner], minlength=1 << _BITS)
+            pull = np.bincount(some_bucket, (error / sizes)[some_owner], minlength=1 << _BITS).astype(np.float32)
             lean = embeddings.T @ pull
-            adam.step("embeddings", embeddings, np.outer(pull, direction) - 1e-7 * embeddings)
+            adam.step("embeddings", embeddings, np.outer(pull, direction.astype(np.float32)) - 1e-7 * embeddings)
             adam.step("softmax", softmax, np.stack([-lean, lean], axis=1) - 1e-4 * softmax)
             adam.step("bias", bias, np.array([-error.sum(), error.sum()]))
             adam.steps += 1
-        model = SubwordBag(embeddings @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
+        model = SubwordBag(embeddings.astype(float) @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
         if number + 1 < rounds:
             odds = np.bincount(owner, model.weights[bucket], minlength=base) / sizes
             order = np.lexsort((-odds, text))
