@@ -38,6 +38,8 @@ FRAGMENTS = 8
 _CELL_BITS = 20
 #: Longs in a set's parity bitmap.
 _BITMAP = 16
+#: Longs in a second bitmap that sets of more than so many n-grams have.
+_WIDE, _LARGE = 256, 1024
 #: Documents of one n-gram above which bitmaps are compared during the join, not after it.
 _CROWD = 64
 
@@ -82,11 +84,23 @@ def frequency_levels(documents: DataFrame, size: int = SHINGLE_WORDS) -> np.ndar
     return levels
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """A column of arrays of longs."""
+    ends = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).view(np.int64)))
+
+
+def _parities(grams: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap in which each n-gram flips one bit."""
+    bits = np.bincount((grams & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], levels: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Each text's set size, digest, parity bitmap and prefix."""
     for batch in batches:
         for texts in chunks(batch.column("text")):
-            sizes, digests, bitmaps, prefixes = [], [], [], []
+            sizes, digests, bitmaps, wide, prefixes = [], [], [], [], []
             for grams in _sets(words(texts, NOT_SPACE), size):
                 level = levels[_cells(grams)]
                 if level.any():
@@ -94,22 +108,21 @@ def _describe(batches: Iterator[pa.RecordBatch], levels: np.ndarray, size: int,
                 count = len(grams)
                 sizes.append(count)
                 digests.append((int(mix(grams).sum()), int(mix(grams ^ np.uint64(0x5DEECE66D)).sum())))
-                bits = np.bincount((grams & np.uint64(64 * _BITMAP - 1)).astype(np.int64), minlength=64 * _BITMAP)
-                bitmaps.append(np.packbits((bits & 1).astype(np.uint8)))
+                bitmaps.append(_parities(grams, _BITMAP))
+                wide.append(_parities(grams, _WIDE) if count > _LARGE else np.zeros(0, dtype=np.int64))
                 prefixes.append(grams[: count + 1 + (-count * percent) // 100] if count else grams)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            one, two = np.array(digests, dtype=np.uint64).reshape(-1, 2).T
-            bitmap = np.concatenate(bitmaps).view(np.int64)
+            one, two = np.array(digests, dtype=np.uint64).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(texts.first_row, len(texts)),
                     pa.array(np.array(sizes, dtype=np.int64)),
-                    pa.array(one.view(np.int64) if one.flags.c_contiguous else one.copy().view(np.int64)),
-                    pa.array(two.copy().view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * _BITMAP), pa.array(bitmap)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes).view(np.int64))),
+                    pa.array(one),
+                    pa.array(two),
+                    _lists(bitmaps),
+                    _lists(wide),
+                    _lists(prefixes),
                 ],
-                ["id", "size", "digest", "digest2", "bits", "prefix"],
+                ["id", "size", "digest", "digest2", "bits", "wide", "prefix"],
             )
 
 
@@ -132,12 +145,11 @@ def _fragments(
                         numbers.append(number)
                         parts.append(part)
             if parts:
-                ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(texts.first_row, len(texts)).take(pa.array(ids)),
                         pa.array(np.array(numbers, dtype=np.int32)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64))),
+                        _lists(parts),
                     ],
                     ["id", "fragment", "grams"],
                 )
@@ -156,15 +168,30 @@ def _bitmaps_fit(one: str, other: str, total: Column, percent: int) -> Column:
     return (100 + percent) * bits <= (100 - percent) * total
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
+def _differing_bits(one: str, other: str) -> Column:
+    """Bits in which two bitmaps of any length differ; 0 if one is missing."""
+    bits = F.transform(F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b)), F.bit_count)
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, described: DataFrame, documents: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
     """Those of the (one, other) pairs whose sets are similar, from their summed partial overlaps."""
     side = lambda name: nodes.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("bits").alias(f"{name}_bits"))
     total = F.col("one_size") + F.col("other_size")
-    pairs = written(
+    pairs = (
         pairs.join(side("one"), "one").join(side("other"), "other")
         .where(_sizes_fit(F.col("one_size"), F.col("other_size"), percent))
         .where(_bitmaps_fit("one_bits", "other_bits", total, percent))
-        .select("one", "other", total.alias("total")),
+        .select("one", "other", total.alias("total"))
+    )
+    # Large sets fill the small bitmap, so they are compared by a larger one as well.
+    large = described.where(F.size("wide") > 0)
+    pairs = written(
+        pairs.join(large.select(F.col("id").alias("one"), F.col("wide").alias("one_wide")), "one", "left")
+        .join(large.select(F.col("id").alias("other"), F.col("wide").alias("other_wide")), "other", "left")
+        .where(F.col("one_wide").isNull() | F.col("other_wide").isNull()
+               | ((100 + percent) * _differing_bits("one_wide", "other_wide") <= (100 - percent) * F.col("total")))
+        .select("one", "other", "total"),
         "candidate-pairs",
     )
     ids = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
@@ -209,7 +236,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", size: int = SHINGL
     described = written(
         documents.mapInArrow(
             partial(_describe, levels=levels, size=size, percent=percent),
-            "id long, size long, digest long, digest2 long, bits array<long>, prefix array<long>",
+            "id long, size long, digest long, digest2 long, bits array<long>, wide array<long>, prefix array<long>",
         ),
         "sets",
     )
@@ -229,7 +256,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", size: int = SHINGL
     listed = written(prefixes.join(shared.where("low < high"), "gram"), "shared-grams")
 
     stars = listed.select("id", F.explode(F.array("low", "high")).alias("other")).withColumnRenamed("id", "one")
-    links = written(_similar(_pairs(stars), nodes, documents, levels, size, percent), "star-links")
+    links = written(_similar(_pairs(stars), nodes, described, documents, levels, size, percent), "star-links")
     groups = written(components(links), "groups")
 
     # N-grams whose documents are not all in the group of their lowest id, and who is outside.
@@ -252,11 +279,11 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", size: int = SHINGL
         & _sizes_fit(F.col("one_size"), F.col("other_size"), percent)
         & (F.col("one_bits").isNull() | _bitmaps_fit("one_bits", "other_bits", total, percent))
     )
-    rest = _similar(_pairs(outside.join(inside, near)), nodes, documents, levels, size, percent)
+    rest = _similar(_pairs(outside.join(inside, near)), nodes, described, documents, levels, size, percent)
     groups = components(links.unionByName(rest))
 
     named = nodes.join(groups, "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id"))
-    return described.drop("bits", "prefix").join(named, identity, "left").select(
+    return described.drop("bits", "wide", "prefix").join(named, identity, "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
     )
