@@ -71,6 +71,17 @@ def passage_starts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first[:-1], counts) + inside * np.repeat(words, counts) // np.repeat(counts, counts), passages
 
 
+def _passage_sums(owner: np.ndarray, values: np.ndarray, bucket: np.ndarray, passages: int, step: int = 1 << 21) -> np.ndarray:
+    """Each passage's sum of its n-grams' values, worked out in slices to bound memory."""
+    total = np.zeros(passages)
+    for k in range(0, len(owner), step):
+        some = owner[k : k + step]
+        low = int(some[0])
+        sums = np.bincount(some - low, values[bucket[k : k + step]])
+        total[low : low + len(sums)] += sums
+    return total
+
+
 def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds: int = 14, steps: int = 25) -> SubwordBag:
     """Fit the model to texts and their 0/1 labels; the result depends on nothing else.
 
@@ -82,13 +93,15 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
         found = subwords(texts, _SIZES, _BITS)
         begin, first = passage_starts(found.words.first)
         word, bucket = found.listed() if len(begin) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        owners.append((base + np.searchsorted(begin, word, side="right") - 1).astype(np.int32))
-        buckets.append(bucket.astype(np.int32))
+        order = np.argsort(word, kind="stable")
+        owners.append((base + np.searchsorted(begin, word[order], side="right") - 1).astype(np.int32))
+        buckets.append(bucket[order].astype(np.int32))
         text_of.append(row + np.repeat(np.arange(len(texts)), np.diff(first)))
         base, row = base + len(begin), row + len(texts)
     owner, bucket, text = np.concatenate(owners), np.concatenate(buckets), np.concatenate(text_of)
+    del owners, buckets
     label = labels[text].astype(float)
-    sizes = np.maximum(np.bincount(owner, minlength=base), 1)
+    sizes = np.maximum(_passage_sums(owner, np.ones(1 << _BITS), bucket, base), 1)
     random = np.random.default_rng(1)
     embeddings = random.normal(0, 0.1, (1 << _BITS, _DIMENSIONS)).astype(np.float32)
     softmax, bias = random.normal(0, 1, (_DIMENSIONS, 2)), np.zeros(2)
@@ -110,7 +123,7 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
             adam.steps += 1
         model = SubwordBag(embeddings.astype(float) @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
         if number + 1 < rounds:
-            odds = np.bincount(owner, model.weights[bucket], minlength=base) / sizes
+            odds = _passage_sums(owner, model.weights, bucket, base) / sizes
             order = np.lexsort((-odds, text))
             best = order[np.concatenate([[True], np.diff(text[order]) > 0])] if len(order) else order
             chosen = random.random(base) < 0.1
