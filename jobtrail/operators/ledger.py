@@ -236,7 +236,8 @@ def approx_keys_per_day(writes: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def key_case_collisions(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Keys that differ only by letter case or surrounding whitespace."""
     keys = stored.select(KEY).unionByName(writes.select(KEY)).distinct()
-    norm = F.lower(strip_blank(F.col(KEY)))
+    # Under this collation, lower-casing does not depend on the JVM's locale.
+    norm = F.collate(F.lower(F.collate(strip_blank(F.col(KEY)), "UNICODE")), "UTF8_BINARY")
     grouped = keys.groupBy(norm.alias("norm")).agg(
         F.count(F.lit(1)).alias("variants"),
         F.sort_array(F.collect_list(KEY)).alias("keys"),

@@ -37,9 +37,6 @@ _LENIENT = {"requestText"}
 # JSON type of a value as VARIANT reports it, for each declared Spark type.
 _VARIANT_TYPE = {LongType(): "BIGINT", StringType(): "STRING", BooleanType(): "BOOLEAN"}
 
-# Whitespace that JSON allows around a document.
-_JSON_SPACE = r"[ \t\n\r]"
-
 
 def _field_kind(v: Column, name: str) -> Column:
     """'absent', 'null' or the VARIANT type name of a top-level field."""
@@ -82,19 +79,25 @@ def classify_request_records(records: DataFrame) -> DataFrame:
         "record_id",
         "received_at",
         "body",
-        F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))),
+        # try_parse_json stops after the first complete value, so text after the object
+        # would go unseen. Inside brackets and inside braces such text is an error or a
+        # second element: no text can close both early.
+        F.inline(
+            F.array(
+                F.struct(
+                    F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("_list"),
+                    F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull().alias("_whole"),
+                )
+            )
+        ),
+    ).select(
+        "record_id", "received_at", "body", "_whole",
+        F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
+        F.try_variant_get("_list", "$[1]", "variant").isNull().alias("_single"),
     )
     v = F.col("_v")
-    trimmed = F.regexp_replace(
-        F.col("body"), rf"\A{_JSON_SPACE}+|{_JSON_SPACE}+\z", ""
-    )
-    # try_parse_json stops after the first complete value, so text after the
-    # object is caught by requiring the document to end where the object does.
-    is_object = (
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT<")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+    is_object = F.coalesce(
+        v.isNotNull() & F.col("_whole") & F.col("_single") & F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)
     )
     kinds = {f.name: _field_kind(v, f.name) for f in REQUEST_BODY.fields}
     typed = F.struct(

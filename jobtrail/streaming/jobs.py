@@ -201,23 +201,20 @@ def terminal_states_stream(
     sink: str,
     checkpoint: str | None = None,
     trigger: dict | None = None,
-    dedupe_horizon: str = "2 days",
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Track each run's first final state as callbacks arrive in landing order.
 
-    Copies of a callback land with the same seq and received_at; they are
-    dropped by a de-duplication whose state expires ``dedupe_horizon`` after
-    landing time, which is enough because a stream read in landing order never
-    goes back in received_at. A streaming aggregate per run then keeps the
+    Copies of a callback have the same seq; they are dropped by a de-duplication
+    that remembers every callback, so one that lands however late still counts.
+    That state grows with the callbacks and needs the RocksDB state store. A
+    streaming aggregate per run then keeps the
     smallest final seq (so a late, earlier final state replaces a later one)
     and the count of callbacks, in the state store. Each batch writes the runs
     it updated as its part; the table is the latest row per run.
     """
     spark = state_changes.sparkSession
-    distinct = state_changes.withWatermark("received_at", dedupe_horizon).dropDuplicates(
-        ["seq", "received_at"]
-    )
+    distinct = state_changes.dropDuplicates(["run_id", "seq"])
     final_seq = F.when(is_final_state(F.col("state")), F.col("seq"))
     per_run = distinct.groupBy("run_id").agg(
         F.min(final_seq).alias("final_seq"),

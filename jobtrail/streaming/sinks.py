@@ -77,8 +77,16 @@ INITIAL = "initial"
 
 
 def write_initial(df: DataFrame, root: str) -> None:
-    """Write a sink's initial content once; a later call leaves it as it is."""
-    df.write.mode("ignore").parquet(f"{root.rstrip('/')}/{INITIAL}")
+    """Write a sink's initial content once; a later call leaves it as it is.
+
+    A folder that an interrupted write left behind lacks the success marker and
+    is written anew.
+    """
+    path = f"{root.rstrip('/')}/{INITIAL}"
+    context = df.sparkSession.sparkContext
+    marker = context._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(context._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_initial(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
