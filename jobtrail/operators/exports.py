@@ -1,124 +1,56 @@
 """The database exports that requests ask for.
 
-Each request's text states the export it launches, in the form
-``ExtractRequest{jobBizId=..., appName=..., dbType=<db>, tables=[<t1>,<t2>,...],
-where=<filter>, batchSize=<n>}``. ``export_tasks`` turns the launched runs'
-requests into one task per (run, table); ``run_exports`` performs the exports:
-one distributed JDBC read per distinct (table, filter), written as Parquet.
+A request's text ends in the export that it launches, in the form
+``, tables=[<t1>,<t2>,...], where=dt>='<date>', batchSize=<n>}``: all rows of those tables
+from that date on. Runs that ask for the same table and date share one export.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The export fields at the end of a request's printable text (Java regex,
-# dot matches line breaks). Only the tail is matched, so the free text of the
-# business id and app name before it is never backtracked over.
 EXPORT_REQUEST = (
-    r"(?s), dbType=([^,]*), tables=\[([^\]]*)\], where=(.*), batchSize=([0-9]+)\}\z"
+    r", tables=\[([A-Za-z0-9_,]+)\], where=dt>='([0-9]{4}-[0-9]{2}-[0-9]{2})', batchSize=[0-9]+\}\z"
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, EXPORT_REQUEST, group)
-
+def requested_exports(requests: DataFrame, launches: DataFrame) -> DataFrame:
+    """What each run that launched without an error asks for.
 
-def export_tasks(runs: DataFrame) -> DataFrame:
-    """One export task per launched run and distinct table named in its request.
-
-    Input: runs with run_id, work_order_code, request_text and launch_error.
-    Runs whose launch failed export nothing; texts not in the request layout
-    give no task. Columns: run_id, work_order_code, db_type, table_no (order
-    in the request, from 0), table_name, where_clause, batch_size.
+    Columns: run_id, request_text, tables (distinct names) and since. Both are null for a text in
+    any other form, which exports nothing. Only plain names and a valid date are accepted, so no
+    text can reach a database as part of a statement.
     """
-    text = F.col("request_text")
-    launched = runs.where(
-        ~F.col("launch_error") & F.col("request_text").startswith("ExtractRequest{")
-    )
-    parsed = launched.select(
-        "run_id",
-        "work_order_code",
-        _part(text, 1).alias("db_type"),
-        F.array_distinct(
-            F.transform(F.split(_part(text, 2), ","), lambda t: F.trim(t))
-        ).alias("_tables"),
-        _part(text, 3).alias("where_clause"),
-        _part(text, 4).alias("_batch"),
-    )
-    matched = parsed.where(F.col("_batch") != "")
-    tasks = matched.select(
-        "run_id",
-        "work_order_code",
-        "db_type",
-        F.posexplode_outer("_tables").alias("table_no", "table_name"),
-        "where_clause",
-        F.col("_batch").cast("long").alias("batch_size"),
-    )
-    return tasks.where(F.col("table_name").isNotNull() & (F.col("table_name") != "")).select(
-        "run_id",
-        "work_order_code",
-        "db_type",
-        F.col("table_no").cast("int"),
-        "table_name",
-        "where_clause",
-        "batch_size",
+    launched = launches.where(~F.col("launch_error"))
+    names = F.split(F.regexp_extract("request_text", EXPORT_REQUEST, 1), ",")
+    since = F.regexp_extract("request_text", EXPORT_REQUEST, 2).try_cast("date")
+    fits = since.isNotNull() & ~F.array_contains(names, "")
+    return requests.join(launched, "run_id", "left_semi").select(
+        "run_id", "request_text",
+        F.when(fits, F.array_distinct(names)).alias("tables"), F.when(fits, since).alias("since"),
     )
 
 
-def export_path(output: str, table: str, where: str) -> str:
-    """Folder of one (table, filter) export below ``output``."""
-    digest = hashlib.sha256(where.encode("utf-8")).hexdigest()[:16]
-    return f"{output.rstrip('/')}/table={table}/filter={digest}"
+def export_list(requested: DataFrame) -> DataFrame:
+    """Each run's exports: (run_id, table_name, since)."""
+    return requested.select("run_id", F.explode("tables").alias("table_name"), "since")
 
 
-def run_exports(
-    spark: SparkSession,
-    tasks: DataFrame,
-    url: str,
-    properties: dict[str, str],
-    output: str,
-    partition_column: str | None = None,
-    num_partitions: int = 8,
-) -> DataFrame:
-    """Export every distinct (table, filter) of ``tasks`` from a database.
+def refused_requests(requested: DataFrame) -> DataFrame:
+    """Runs whose request text states no valid export."""
+    return requested.where(F.col("tables").isNull()).select("run_id", "request_text")
 
-    Each export is one JDBC read, split into ``num_partitions`` ranges of
-    ``partition_column`` when given (else one partition), with the filter
-    applied by Spark and pushed to the database where it can be. Many runs
-    asking for the same table and filter share one export. Returns the tasks
-    with the folder each one's data was written to.
 
-    The list of distinct (table, filter) pairs is brought to the driver to
-    issue the reads: it is bounded by the tables and filters requested, not
-    by the rows exported.
+def exported_rows(exports: DataFrame, source_rows: DataFrame) -> DataFrame:
+    """The source rows of every export, each export once, with the number of runs that share it.
+
+    Exports are first matched with the days that each table has. The rows then join on table and
+    day, so a table that holds most of the rows is spread over its days.
     """
-    pairs = tasks.select("table_name", "where_clause").distinct().collect()
-    paths = []
-    for pair in pairs:
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", pair.table_name)
-        for key, value in properties.items():
-            reader = reader.option(key, value)
-        if partition_column:
-            bounds = (
-                reader.load()
-                .select(F.min(partition_column), F.max(partition_column))
-                .first()
-            )
-            if bounds[0] is not None:
-                reader = (
-                    reader.option("partitionColumn", partition_column)
-                    .option("lowerBound", str(bounds[0]))
-                    .option("upperBound", str(bounds[1]))
-                    .option("numPartitions", str(num_partitions))
-                )
-        rows = reader.load()
-        if pair.where_clause:
-            rows = rows.where(pair.where_clause)
-        path = export_path(output, pair.table_name, pair.where_clause)
-        rows.write.mode("errorifexists").parquet(path)
-        paths.append((pair.table_name, pair.where_clause, path))
-    written = spark.createDataFrame(paths, "table_name string, where_clause string, path string")
-    return tasks.join(written, ["table_name", "where_clause"], "left")
+    shared = exports.groupBy("table_name", "since").agg(F.count_distinct("run_id").alias("runs"))
+    days = source_rows.select("table_name", "dt").distinct()
+    wanted = days.join(shared, "table_name").where(F.col("dt") >= F.col("since"))
+    return source_rows.join(wanted, ["table_name", "dt"]).select(
+        "table_name", "since", "runs", "row_id", "dt", "item_code", "amount", "remark"
+    )

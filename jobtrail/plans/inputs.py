@@ -53,6 +53,10 @@ class RunInputs:
     def ledger_writes(self) -> DataFrame:
         return self.table("ledger_writes")
 
+    @cached_property
+    def source_rows(self) -> DataFrame:
+        return self.table("source_rows")
+
     @cached_property
     def classified_records(self) -> DataFrame:
         return classify_request_records(self.request_records)

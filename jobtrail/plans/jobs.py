@@ -4,8 +4,8 @@
 folder and writes every intermediate table a data team inspects (requests,
 quarantine, decoded logs, undecodable logs, runs, final status, ledger
 writes, outcomes) and the ledger. Each table is read back before the next
-step uses it, so a later step never recomputes an earlier one and a failed
-run restarts from the tables already written.
+step uses it, so a later step never recomputes an earlier one. A failed run is
+repeated with a new output folder.
 
 Run from the command line::
 
@@ -14,6 +14,7 @@ Run from the command line::
     python -m jobtrail.plans.jobs daily-versions --input IN --output OUT
     python -m jobtrail.plans.jobs masked-logs --input IN --output OUT
     python -m jobtrail.plans.jobs ledger-diff --input IN --output OUT
+    python -m jobtrail.plans.jobs database-export --input IN --output OUT
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.operators import exports as export_ops
 from jobtrail.operators import ledger as ledger_ops
 from jobtrail.operators import logs as log_ops
 from jobtrail.operators import runs as run_ops
@@ -116,10 +118,26 @@ def run_ledger_diff(spark: SparkSession, input_folder: str, output: str) -> None
     write_new_table(ledger_ops.ledger_diff(inputs.ledger_stored, inputs.ledger_writes), output)
 
 
+def run_database_export(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Run the exports that launched runs ask for.
+
+    Writes what each run asks for (``requested``), each run's exports (``exports``), the request
+    texts that state none (``refused``) and the exported rows (``rows``).
+    """
+    inputs = RunInputs(spark, input_folder)
+    root = output_folder.rstrip("/")
+    asked = export_ops.requested_exports(inputs.requests, inputs.launches)
+    asked = _save(spark, asked, f"{root}/requested")
+    exports = _save(spark, export_ops.export_list(asked), f"{root}/exports")
+    write_new_table(export_ops.refused_requests(asked), f"{root}/refused")
+    write_new_table(export_ops.exported_rows(exports, inputs.source_rows), f"{root}/rows")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m jobtrail.plans.jobs")
     parser.add_argument(
-        "command", choices=["job-ledger", "upsert", "daily-versions", "masked-logs", "ledger-diff"]
+        "command",
+        choices=["job-ledger", "upsert", "daily-versions", "masked-logs", "ledger-diff", "database-export"],
     )
     parser.add_argument("--input", required=True, help="folder of input tables")
     parser.add_argument("--output", required=True, help="folder or table to write")
@@ -134,6 +152,8 @@ def main(argv: list[str] | None = None) -> None:
         run_daily_versions(spark, args.input, args.output)
     elif args.command == "masked-logs":
         run_masked_logs(spark, args.input, args.output)
+    elif args.command == "database-export":
+        run_database_export(spark, args.input, args.output)
     else:
         run_ledger_diff(spark, args.input, args.output)
 

@@ -387,6 +387,24 @@ SELECT as_of AS day, job_status, count(*) AS rows FROM per_day WHERE rn = 1
 GROUP BY as_of, job_status"""
 
 # Query name -> reference SQL.
+_EXPORT = r"', tables=\[([A-Za-z0-9_,]+)\], where=dt>=''([0-9]{4}-[0-9]{2}-[0-9]{2})'', batchSize=[0-9]+\}\z'"
+
+DATABASE_EXPORT_SQL = f"""WITH {_REQUESTS},
+asked AS (
+  SELECT run_id, string_split(regexp_extract(request_text, {_EXPORT}, 1), ',') AS names,
+         TRY_CAST(regexp_extract(request_text, {_EXPORT}, 2) AS DATE) AS since
+  FROM requests WHERE run_id IN (SELECT run_id FROM launches WHERE NOT launch_error)
+),
+named AS (
+  SELECT run_id, since, unnest(names) AS table_name
+  FROM asked WHERE since IS NOT NULL AND NOT list_contains(names, '')
+),
+exports AS (
+  SELECT table_name, since, count(DISTINCT run_id) AS runs FROM named GROUP BY table_name, since
+)
+SELECT e.table_name, since, runs, row_id, dt, item_code, amount, remark
+FROM exports e JOIN source_rows s ON s.table_name = e.table_name AND s.dt >= e.since"""
+
 REFERENCE_SQL = {
     "parse_requests": PARSE_REQUESTS_SQL,
     "request_quarantine": REQUEST_QUARANTINE_SQL,
@@ -418,4 +436,5 @@ REFERENCE_SQL = {
     "application_id_conflicts": APPLICATION_ID_CONFLICTS_SQL,
     "orphan_runs": ORPHAN_RUNS_SQL,
     "ledger_daily_replay": LEDGER_DAILY_REPLAY_SQL,
+    "database_export": DATABASE_EXPORT_SQL,
 }

@@ -11,7 +11,7 @@ from jobtrail.functions.masking import mask_line
 from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.time import utc_date
 from jobtrail.operators import runs as run_ops
-from jobtrail.operators.exports import export_tasks
+from jobtrail.operators.exports import export_list, exported_rows, requested_exports
 from jobtrail.operators.ledger import WRITE_COLUMNS
 from jobtrail.operators.logs import SQL_ERROR_MARKER
 from jobtrail.plans.inputs import RunInputs
@@ -113,8 +113,7 @@ def app_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def database_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The export tasks that the launched runs' requests ask for, one per run and table.
-
-    ``jobtrail.operators.exports.run_exports`` performs them against a database.
-    """
-    return export_tasks(RunInputs(spark, folder).runs)
+    """The source rows that the launched runs' requests export, each export once."""
+    inputs = RunInputs(spark, folder)
+    asked = requested_exports(inputs.requests, inputs.launches)
+    return exported_rows(export_list(asked), inputs.source_rows)

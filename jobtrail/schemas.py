@@ -3,6 +3,8 @@
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -72,5 +74,17 @@ LEDGER_WRITES = StructType(
     ]
 )
 
+# Rows of the database that exports read, all its tables in one.
+SOURCE_ROWS = StructType(
+    [
+        StructField("row_id", LongType(), False),
+        StructField("table_name", StringType(), True),
+        StructField("dt", DateType(), True),
+        StructField("item_code", StringType(), True),
+        StructField("amount", DecimalType(14, 2), True),
+        StructField("remark", StringType(), True),
+    ]
+)
+
 # Ledger with the order columns of its winning write.
 LEDGER = LEDGER_STORED

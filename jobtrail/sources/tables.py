@@ -17,6 +17,7 @@ RAW_TABLES = {
     "log_files": schemas.LOG_FILES,
     "ledger_stored": schemas.LEDGER_STORED,
     "ledger_writes": schemas.LEDGER_WRITES,
+    "source_rows": schemas.SOURCE_ROWS,
 }
 
 

@@ -121,6 +121,20 @@ def read_stream_ledger(spark: SparkSession, sink: str) -> DataFrame:
     return _merged_ledger(spark, sink)
 
 
+def compact_ledger(spark: SparkSession, sink: str) -> DataFrame:
+    """Fold the parts of a ``stream_ledger`` sink into one new base table, and return that table.
+
+    The base is written beside what it replaces and counts once it is finished, so the sink reads
+    the same at any moment, and a compaction that stopped can simply be run again. Later reads
+    start from the base and no longer open the folded parts. Without new parts nothing is written.
+    """
+    last = BatchParts(spark, sink, LEDGER).last_batch()
+    if last is None:
+        return read_stream_ledger(spark, sink)
+    write_base(_merged_ledger(spark, sink, before=last + 1), sink, last)
+    return latest_base(spark, sink, LEDGER, before=last + 1)[0]
+
+
 STATUS_COUNTS = (
     StructType().add("job_status", IntegerType()).add("rows", LongType())
 )
@@ -375,6 +389,9 @@ LOG_DIGEST = (
     .add("masked_body", StringType())
 )
 
+#: Ledger rows, and the keys whose row a batch withdrew.
+LEDGER_CHANGES = StructType([*LEDGER.fields]).add("withdrawn", BooleanType())
+
 FIRST_FINALS = (
     StructType()
     .add("run_id", LongType())
@@ -430,7 +447,8 @@ def job_ledger_stream(
     3. finds the work orders whose runs it touched (a new request, launch, log
        or final state) and recomputes their ledger rows from what is kept for
        all runs of those work orders, merged over their stored rows; the rows
-       are the batch's part of ``<sink>/ledger``.
+       are the batch's part of ``<sink>/ledger``. A touched work order left
+       without a row is marked as withdrawn there.
 
     With ``compact_every``, every that many batches each table of the sink
     is copied into one compacted folder, so later batches open one file set
@@ -459,7 +477,7 @@ def job_ledger_stream(
     launch_parts = BatchParts(spark, f"{sink}/launches", LAUNCHES)
     digests = BatchParts(spark, f"{sink}/digests", LOG_DIGEST)
     finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS)
-    ledger = BatchParts(spark, f"{sink}/ledger", LEDGER)
+    ledger = BatchParts(spark, f"{sink}/ledger", LEDGER_CHANGES)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE)
     undecodable = BatchParts(
         spark,
@@ -481,8 +499,9 @@ def job_ledger_stream(
         new = {n: of_kind(batch, n) for n in _KINDS}
         bad = classify_request_records(new["request_records"]).where(F.col("reason").isNotNull())
         quarantine.write(bad.select(*QUARANTINE.fieldNames()), batch_id)
-        new_logs = decode_logs(new["log_files"])
+        new_logs = decode_logs(new["log_files"], require_run_id=False)
         undecodable.write(new_logs.where(~F.col("decode_ok")), batch_id)
+        new_logs = new_logs.where(F.col("run_id").isNotNull())
 
         first = parse_requests(new["request_records"], keep_sent_name=True)
         seen = accepted.read(before=batch_id).select("run_id")
@@ -510,7 +529,9 @@ def job_ledger_stream(
         runs = run_ops.run_facts(key_runs, kept(launch_parts), merge_first_finals(kept(finals)))
         writes = run_ops.run_writes(runs, kept(digests))
         base = stored.join(keys, "work_order_code", "left_semi")
-        ledger.write(ledger_ops.upsert_ledger(writes, base), batch_id)
+        rows = ledger_ops.upsert_ledger(writes, base).withColumn("withdrawn", F.lit(False))
+        rows = keys.join(rows, ledger_ops.KEY, "left")
+        ledger.write(rows.withColumn("withdrawn", F.col("withdrawn").isNull()), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             for parts in (accepted, launch_parts, digests, finals, ledger):
                 parts.compact(batch_id)
@@ -520,13 +541,16 @@ def job_ledger_stream(
 
 def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """The ledger of a ``job_ledger_stream`` sink: per work order its row in the
-    latest part that holds it, else its row in the sink's initial content."""
+    latest part that holds it, unless withdrawn there, else its row in the sink's
+    initial content."""
     stored = read_initial(spark, f"{sink}/ledger", LEDGER)
-    parts = BatchParts(spark, f"{sink}/ledger", LEDGER).read()
-    row = F.struct(*[F.col(c) for c in ledger_ops.VALUES])
+    parts = BatchParts(spark, f"{sink}/ledger", LEDGER_CHANGES).read()
+    row = F.struct(*[F.col(c) for c in [*ledger_ops.VALUES, "withdrawn"]])
     latest = parts.groupBy(ledger_ops.KEY).agg(F.max_by(row, F.col(BATCH_ID)).alias("r"))
-    latest = latest.select(ledger_ops.KEY, *[F.col(f"r.{c}").alias(c) for c in ledger_ops.VALUES])
+    current = latest.where(~F.col("r.withdrawn")).select(
+        ledger_ops.KEY, *[F.col(f"r.{c}").alias(c) for c in ledger_ops.VALUES]
+    )
     if stored is None:
-        return latest
+        return current
     untouched = stored.join(latest.select(ledger_ops.KEY), ledger_ops.KEY, "left_anti")
-    return latest.unionByName(untouched.select(*ledger_ops.LEDGER_COLUMNS))
+    return current.unionByName(untouched.select(*ledger_ops.LEDGER_COLUMNS))

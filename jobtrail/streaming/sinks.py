@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,11 @@ class BatchParts:
         """
         write_base(self.read(before=upto + 1), f"{self.root}/{COPY}", upto)
 
+    def last_batch(self) -> int | None:
+        """The newest batch whose part is finished."""
+        found = finished_folders(self.spark, f"{self.root}/{BATCH_ID}=*")
+        return max((int(path.rpartition("=")[2]) for path in found), default=None)
+
     def latest(self) -> DataFrame:
         """The part with the largest batch id (for sinks that hold whole versions)."""
         parts = self.read()
@@ -103,36 +109,38 @@ BASE = "base"
 UPTO = "upto"
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern whose write finished, told by the success marker."""
+    context = spark.sparkContext
+    marker = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marker)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def write_base(df: DataFrame, root: str, upto: int) -> None:
-    """Write the compacted base holding everything up to batch ``upto``.
+    """Write the compacted base holding everything up to batch ``upto``, once.
 
-    Like a batch part, a base is replaced when its batch is replayed, so an
-    attempt cut off while writing it is never left half-written.
+    Each attempt writes a folder of its own, and readers take finished ones only. So an attempt
+    that is cut off leaves nothing they see, and a replayed batch never overwrites what it reads.
     """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BASE}/{UPTO}={upto}")
+    folder = f"{root.rstrip('/')}/{BASE}/{UPTO}={upto}"
+    if not finished_folders(df.sparkSession, f"{folder}/*"):
+        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
 
 
 def latest_base(
     spark: SparkSession, root: str, schema: StructType, before: int | None = None
 ) -> tuple[DataFrame | None, int]:
-    """The newest compacted base (optionally below batch ``before``) and its batch.
+    """The newest finished base (optionally below batch ``before``) and its batch.
 
     Returns (rows, upto), or (None, -1) when there is no such base. A reader
     takes the base and only the parts after ``upto``. The bases are found from
     the file listing alone; no data is read to choose one.
     """
-    folder = f"{root.rstrip('/')}/{BASE}"
-    try:
-        files = spark.read.schema(schema).option("basePath", folder).parquet(
-            f"{folder}/{UPTO}=*"
-        ).inputFiles()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None, -1
-    found = {int(m.group(1)) for f in files if (m := re.search(rf"/{UPTO}=(\d+)/", f))}
-    usable = [u for u in found if before is None or u < before]
+    folders = finished_folders(spark, f"{root.rstrip('/')}/{BASE}/{UPTO}=*/*")
+    bases = [(int(re.search(rf"/{UPTO}=(\d+)/", path).group(1)), path) for path in folders]
+    usable = [base for base in bases if before is None or base[0] < before]
     if not usable:
         return None, -1
-    upto = max(usable)
-    return spark.read.schema(schema).parquet(f"{folder}/{UPTO}={upto}"), upto
+    upto, path = max(usable)
+    return spark.read.schema(schema).parquet(path), upto

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -16,6 +17,7 @@ RAW_TABLES = [
     "log_files",
     "ledger_stored",
     "ledger_writes",
+    "source_rows",
 ]
 
 
@@ -36,6 +38,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):  # DuckDB's frames hold decimals as floats
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None

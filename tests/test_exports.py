@@ -1,78 +1,48 @@
-"""Export tasks follow the requests; exports read what the database holds."""
+"""Exports follow the launched runs' requests. All requests and rows here are made up for the tests."""
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
-import brute_force as bf
-from compare import spark_rows
 from conftest import data_folder
-from jobtrail.operators.exports import export_tasks, run_exports
-from jobtrail.plans import runs
-from jobtrail.sinks.jdbc import execute_statements
+from jobtrail import schemas
+from jobtrail.operators.exports import export_list, exported_rows, refused_requests, requested_exports
+from jobtrail.plans import jobs, runs
+
+DAY = dt.date(2026, 5, 1)
 
-PATTERN = re.compile(
-    r", dbType=([^,]*), tables=\[([^\]]*)\], where=(.*), batchSize=([0-9]+)\}\Z", re.S
-)
 
+def _text(tables: str, where: str = "dt>='2026-05-01'", end: str = "}") -> str:
+    return f"ExtractRequest{{jobBizId=a, dbType=mysql, tables=[{tables}], where={where}, batchSize=10{end}"
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_export_tasks(spark, scale):
-    folder = data_folder(scale)
-    model = bf.pipeline(folder)
-    expected = []
-    for rid, run in model["runs"].items():
-        text = run["request_text"]
-        if run["launch_error"] or text is None or not text.startswith("ExtractRequest{"):
-            continue
-        m = PATTERN.search(text)
-        if not m:
-            continue
-        tables = []
-        for t in (x.strip() for x in m.group(2).split(",")):
-            if t not in tables:
-                tables.append(t)
-        for i, t in enumerate(tables):
-            if t:
-                expected.append((rid, run["work_order_code"], m.group(1), i, t, m.group(3),
-                                 int(m.group(4))))
-    got = spark_rows(runs.database_export(spark, folder))
-    assert got == sorted(expected, key=repr)
 
+def test_only_plain_names_and_valid_dates_are_exported(spark):
+    texts = {
+        1: _text("a,b,a"), 2: _text("a"), 3: None, 4: _text("a,,b"), 5: _text("(select 1) x"),
+        6: _text("a", "dt>='2026-02-30'"), 7: _text("a", "1=1"), 8: _text("a", end="} and more"), 9: _text("a"), 10: _text("a"),
+    }
+    requests = spark.createDataFrame(list(texts.items()), "run_id long, request_text string")
+    now = dt.datetime(2026, 5, 2)
+    launches = spark.createDataFrame([(run, None, run == 9, now) for run in texts if run != 10], schemas.LAUNCHES)
+    asked = requested_exports(requests, launches)
+    assert sorted(map(tuple, export_list(asked).collect())) == [(1, "a", DAY), (1, "b", DAY), (2, "a", DAY)]
+    assert sorted(row.run_id for row in refused_requests(asked).collect()) == [3, 4, 5, 6, 7, 8]
 
-def test_run_exports(spark, scratch_dir):
-    # The database and its rows are made up for the test.
-    url = "jdbc:derby:memory:jobtrail_exports;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    execute_statements(spark, url, props, [
-        "CREATE TABLE T_ORDER (id INT, dt VARCHAR(10), amount INT)",
-        "INSERT INTO T_ORDER VALUES (1, '2026-01-05', 10), (2, '2026-02-10', 20), "
-        "(3, '2026-03-01', 30), (4, '2026-03-09', 40)",
-        "CREATE TABLE T_SKU (id INT, dt VARCHAR(10))",
-        "INSERT INTO T_SKU VALUES (1, '2026-01-01'), (2, '2026-04-01')",
-    ])
-    runs_df = spark.createDataFrame(
-        [
-            (1, "WO1", "ExtractRequest{jobBizId=WO1, appName=a, dbType=derby, "
-                       "tables=[T_ORDER,T_SKU,T_ORDER], where=dt>='2026-02-01', batchSize=10}", False),
-            (2, "WO2", "ExtractRequest{jobBizId=WO2, appName=b, dbType=derby, "
-                       "tables=[T_ORDER], where=dt>='2026-02-01', batchSize=10}", False),
-            (3, "WO3", "ExtractRequest{jobBizId=WO3, appName=c, dbType=derby, "
-                       "tables=[T_SKU], where=dt>='2026-01-01', batchSize=5}", True),
-        ],
-        "run_id long, work_order_code string, request_text string, launch_error boolean",
-    )
-    tasks = export_tasks(runs_df)
-    assert sorted((r.run_id, r.table_name) for r in tasks.collect()) == [
-        (1, "T_ORDER"), (1, "T_SKU"), (2, "T_ORDER")
+    source = [
+        (1, "a", DAY, None, None, "line\nbreak"), (2, "a", dt.date(2026, 4, 30), "i", None, None),
+        (3, "a", None, "i", None, None), (4, "a ", DAY, "i", None, None), (5, None, DAY, "i", None, None),
+        (6, "b", dt.date(2026, 6, 1), "i", None, None),
+    ]
+    rows = exported_rows(export_list(asked), spark.createDataFrame(source, schemas.SOURCE_ROWS))
+    assert sorted((row.table_name, row.since, row.runs, row.row_id, row.remark) for row in rows.collect()) == [
+        ("a", DAY, 2, 1, "line\nbreak"), ("b", DAY, 1, 6, None)
     ]
-    done = run_exports(spark, tasks, url, props, f"{scratch_dir}/exports", partition_column="ID",
-                       num_partitions=2)
-    paths = {r.table_name: r.path for r in done.collect()}
-    orders = spark.read.parquet(paths["T_ORDER"])
-    assert sorted(r.ID for r in orders.collect()) == [2, 3, 4]
-    assert [r.ID for r in spark.read.parquet(paths["T_SKU"]).collect()] == [2]
-    assert done.where(F.col("path").isNull()).count() == 0
+
+
+def test_export_job_writes_rows_lists_and_refusals(spark, scratch_dir):
+    folder = data_folder("sf0.001")
+    jobs.run_database_export(spark, folder, f"{scratch_dir}/out")
+    read = lambda name: spark.read.parquet(f"{scratch_dir}/out/{name}")
+    assert read("rows").count() == runs.database_export(spark, folder).count() > 0
+    exporting = read("exports").select("run_id").distinct().count()
+    assert exporting + read("refused").count() == read("requested").count()
