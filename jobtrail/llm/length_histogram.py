@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.grammar import library_encoder
+from jobtrail.llm.scratch import written
 from jobtrail.llm.textscan import chunks
 
 #: Lengths in a block. Sums run within blocks and over blocks, so no task sorts all lengths.
@@ -55,7 +56,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     if every text is cut to this length; and the share of documents no longer than it. For a
     limit between two lengths, take the lower row and add ``n_longer`` for each further token.
     """
-    histogram = histogram.withColumn("block", F.floor(F.col("length") / BLOCK))
+    # Stored first, as it is used twice: texts are encoded once.
+    histogram = written(histogram, "lengths").withColumn("block", F.floor(F.col("length") / BLOCK))
     tokens = F.col("n_documents") * F.col("length")
     blocks = histogram.groupBy("block").agg(F.sum("n_documents").alias("n"), F.sum(tokens).alias("tokens"))
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
