@@ -2,7 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned for secrets. Then its URL
 escapes, Unicode escapes, base64 runs and compressed data are unwrapped into further layers,
-until nothing new appears. A layer seen before is not entered again, so cycles end. Every
+until nothing new appears. A layer seen before at the same place is not entered again, so cycles
+end, while copies of an encoded secret are all found. Every
 finding is mapped back to the characters of the original text that it came from.
 """
 
@@ -156,7 +157,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     secret; a span of the same kind found at several depths is listed with the lowest.
     """
     found: dict[tuple[int, int, int], int] = {}
-    seen, work = {text}, [Layer(text)]
+    seen, work = {(text, (0, len(text)))}, [Layer(text)]
     while work:
         layer = work.pop(0)
         for kind, start, end in base_findings(layer.text):
@@ -168,8 +169,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
         if "\\" in layer.text:
             inner.append(_replaced(layer, _UNICODE, _unicode))
         for more in inner:
-            if more is not None and more.text not in seen:
-                seen.add(more.text)
+            if more is not None and (place := (more.text, more.source(0, len(more.text)))) not in seen:
+                seen.add(place)
                 work.append(more)
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 

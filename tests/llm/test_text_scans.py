@@ -119,6 +119,14 @@ def test_secrets_are_found_under_nested_encodings():
         assert "hunter2" not in hide(text, found, "*") and hide(text, found, "*").startswith("é *")
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    plain = base64.b64encode(SECRET.encode()).decode()
+    packed = base64.b64encode(gzip.compress(SECRET.encode())).decode()
+    for encoded in (plain, packed, urllib.parse.quote(plain.replace("c", "%63"), safe="")):
+        text = f"key: {encoded}; again: {encoded}; and {encoded}."
+        assert hide(text, find_secrets(text), "*") == "key: *; again: *; and *."
+
+
 def test_secrets_of_one_kind_do_not_overlap():
     assert find_secrets("secret=token:abcdefgh") == []  # the short first value takes the second name
     assert find_secrets("TOKEN : 'abcdef' AKIA" + "A" * 16) == [("assign", 0, 15, 0), ("access", 17, 37, 0)]
