@@ -9,13 +9,13 @@ finding is mapped back to the characters of the original text that it came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -36,8 +36,17 @@ _LEAST_VALUE, _LEAST_ACCESS = 6, 20
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+#: A long run, or runs on lines that follow one another.
+_BASE64 = re.compile(
+    r"(?<![A])(?:[A]{16,}+(?:END[A]++)*+|[A]++(?:END[A]++)++)(?:(?:END)?=){0,2}"
+    .replace("[A]", "[A-Za-z0-9+/_-]").replace("END", _LINE_END.pattern)
+)
+_LEAST_BASE64 = 16
 _CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
+#: Stretches of decoded bytes that can hold a secret, encoded or not: no secret goes on across other bytes.
+_PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 _FINDINGS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("depth", "integer"))
 
@@ -46,17 +55,19 @@ _FINDINGS = ArrayType(StructType().add("kind", "string").add("start", "integer")
 class Layer:
     """Some text, and for each of its characters where it comes from in the original.
 
-    Without ``origin`` the text is the original itself.
+    Without ``origin`` the text is the original itself. A single pair holds for all characters.
     """
 
     text: str
     depth: int = 0
-    origin: list[tuple[int, int]] | None = None
+    origin: list[tuple[int, int]] | tuple[int, int] | None = None
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The original characters behind a span, which must not be empty."""
         if self.origin is None:
             return start, end
+        if isinstance(self.origin, tuple):
+            return self.origin
         return min(a for a, _ in self.origin[start:end]), max(b for _, b in self.origin[start:end])
 
 
@@ -110,44 +121,68 @@ def _unicode(match: str) -> str | None:
     return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds, or None for other data."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+def _inflated(data: bytes) -> tuple[bytes, int] | None:
+    """What gzip or zlib data holds and how many bytes it takes up, or None for other data."""
+    if not _PACKED.match(data):
         return None
     stream = zlib.decompressobj(47)
     try:
         plain = stream.decompress(data, LARGEST_LAYER)
     except zlib.error:
         return None
-    return None if stream.unconsumed_tail else plain
+    return None if stream.unconsumed_tail else (plain, len(data) - len(stream.unused_data))
 
 
-def _encoded(layer: Layer) -> Iterator[Layer]:
-    """A layer for each base64 run that holds text, compressed or not."""
-    for match in _BASE64.finditer(layer.text):
-        run = match[0].rstrip("=")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        packed = False
-        while (plain := _inflated(data)) is not None:
-            data, packed = plain, True
-        text = _as_text(data)
-        if not text:
+def _runs(text: str) -> Iterator[Sequence[int]]:
+    """Where the characters of each base64 run are: on every line alone, and on adjoining lines together."""
+    for match in _BASE64.finditer(text):
+        if match.end() - match.start() < _LEAST_BASE64:
             continue
-        if packed:
-            origin = [layer.source(match.start(), match.end())] * len(text)
+        cuts = [match.start()]
+        for gap in _LINE_END.finditer(text, match.start(), match.end()):
+            cuts += gap.span()
+        lines = [range(*line) for line in zip(cuts[::2], [*cuts[1::2], match.end()])]
+        yield from lines
+        if len(lines) > 1:
+            yield list(chain.from_iterable(lines))
+
+
+def _encoded(layer: Layer) -> Iterator[Layer]:
+    """A layer for each stretch of text in base64 runs, compressed or not.
+
+    A run may start with other words, as in a URL path, so it is decoded from each of its first
+    four characters: one of them is in step with the encoded part, wherever that starts.
+    """
+    for places in _runs(layer.text):
+        if isinstance(places, range):
+            run = layer.text[places.start : places.stop]
         else:
-            origin, at = [], 0
-            for char in text:
-                after = at + len(char.encode())
-                begin, end = match.start() + at // 3 * 4, min(match.start() - (-after // 3) * 4, match.end())
-                origin.append(layer.source(begin, end))
-                at = after
-        yield Layer(text, layer.depth + 1, origin)
+            run = "".join(map(layer.text.__getitem__, places))
+        run = run.rstrip("=").replace("-", "+").replace("_", "/")
+        if len(run) < _LEAST_BASE64 - 2:
+            continue
+        for shift in range(4):
+            size = len(run) - shift
+            data = binascii.a2b_base64(run[shift : len(run) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+
+            def source(begin: int, end: int) -> tuple[int, int]:
+                last = min(shift - (-end // 3) * 4, len(places)) - 1
+                return layer.source(places[shift + begin // 3 * 4], places[last] + 1)
+
+            for match in _PLAIN.finditer(data):
+                first = match.start() // 3
+                groups = [source(3 * k, 3 * k + 3) for k in range(first, -(-match.end() // 3))]
+                yield Layer(match[0].decode(), layer.depth + 1, [groups[k // 3 - first] for k in range(*match.span())])
+            done = 0
+            for match in _PACKED.finditer(data):
+                if match.start() < done or (found := _inflated(data[match.start() :])) is None:
+                    continue
+                plain, used = found
+                done = match.start() + used
+                while (found := _inflated(plain)) is not None:
+                    plain = found[0]
+                for text in _PLAIN.findall(plain):
+                    yield Layer(text.decode(), layer.depth + 1, source(match.start(), done))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:

@@ -127,6 +127,23 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert hide(text, find_secrets(text), "*") == "key: *; again: *; and *."
 
 
+def test_base64_is_found_across_lines_and_after_other_words():
+    chance = random.Random(3)
+    filler = " ".join(str(chance.random()) for _ in range(40))
+    for data in (f"{filler} {SECRET} {filler}".encode(), gzip.compress(f"{filler} {SECRET}".encode())):
+        plain = base64.b64encode(data).decode()
+        for width in (10, 64, 75, 76):
+            for end in ("\n", "\r\n", "\n    ", "\\n"):
+                text = "key: " + end.join(plain[k : k + width] for k in range(0, len(plain), width)) + " ."
+                spans = [text[a:b].replace(end, "") for _, a, b, _ in find_secrets(text)]
+                found = [base64.b64decode(x) for x in spans if len(x) % 4 == 0]
+                assert any(SECRET.encode() in (gzip.decompress(x) if x[:2] == b"\x1f\x8b" else x) for x in found)
+    for path in ("com/cb/", "a-", "ab_", "abc+", "abcd/"):
+        for data in (SECRET.encode(), gzip.compress(SECRET.encode())):
+            text = f"https://x.example/{path}{base64.b64encode(data).decode()} end"
+            assert hide(text, find_secrets(text), "*") == f"https://x.example/{path}* end"
+
+
 def test_secrets_of_one_kind_do_not_overlap():
     assert find_secrets("secret=token:abcdefgh") == []  # the short first value takes the second name
     assert find_secrets("TOKEN : 'abcdef' AKIA" + "A" * 16) == [("assign", 0, 15, 0), ("access", 17, 37, 0)]
