@@ -10,9 +10,10 @@ finding is mapped back to the characters of the original text that it came from.
 from __future__ import annotations
 
 import binascii
+import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -26,8 +27,8 @@ from pyspark.sql.types import ArrayType, StructType
 #: Kinds of secrets, in the order in which findings with equal starts are listed.
 KINDS = ("assign", "access", "hex")
 
-#: A compressed layer that would grow beyond this many bytes is not unwrapped, to bound memory.
-LARGEST_LAYER = 1 << 26
+#: Compressed data is unpacked in pieces of at most this many bytes, to bound memory.
+PIECE = 1 << 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -46,6 +47,8 @@ _LEAST_BASE64 = 16
 _CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
 #: Stretches of decoded bytes that can hold a secret, encoded or not: no secret goes on across other bytes.
 _PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+#: All up to the last place that no secret goes on across, encoded or not.
+_SETTLED = re.compile(rb"""(?s:.*)(?:[^A-Za-z0-9+/_.=:'"%\\{}\s-]|(?<!\\)[g-zG-Z]\x20(?=[A-Za-z0-9]))""")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 _FINDINGS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("depth", "integer"))
@@ -87,18 +90,21 @@ def base_findings(text: str) -> Iterator[tuple[str, int, int]]:
 def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
     """The layer with every decodable match of an escape pattern replaced, if there is any."""
     parts, origin, last = [], [], 0
+    spread = not isinstance(layer.origin, tuple)
     for match in pattern.finditer(layer.text):
         decoded = decode(match[0])
         if decoded is not None:
             parts += [layer.text[last : match.start()], decoded]
-            origin += [layer.source(k, k + 1) for k in range(last, match.start())]
-            origin += [layer.source(match.start(), match.end())] * len(decoded)
+            if spread:
+                origin += [layer.source(k, k + 1) for k in range(last, match.start())]
+                origin += [layer.source(match.start(), match.end())] * len(decoded)
             last = match.end()
     if not parts:
         return None
     parts.append(layer.text[last:])
-    origin += [layer.source(k, k + 1) for k in range(last, len(layer.text))]
-    return Layer("".join(parts), layer.depth + 1, origin)
+    if spread:
+        origin += [layer.source(k, k + 1) for k in range(last, len(layer.text))]
+    return Layer("".join(parts), layer.depth + 1, origin if spread else layer.origin)
 
 
 def _as_text(data: bytes) -> str | None:
@@ -121,16 +127,65 @@ def _unicode(match: str) -> str | None:
     return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _inflated(data: bytes) -> tuple[bytes, int] | None:
-    """What gzip or zlib data holds and how many bytes it takes up, or None for other data."""
-    if not _PACKED.match(data):
-        return None
-    stream = zlib.decompressobj(47)
-    try:
-        plain = stream.decompress(data, LARGEST_LAYER)
-    except zlib.error:
-        return None
-    return None if stream.unconsumed_tail else (plain, len(data) - len(stream.unused_data))
+def _inflated(source: Callable[[], Iterable[bytes]]) -> Iterator[tuple[bytes, int]]:
+    """What gzip or zlib data holds, in pieces, each with the number of bytes read so far.
+
+    Members that follow one another are read as one. Damaged data ends at the damage, and other
+    data holds nothing.
+    """
+    stream, fresh, used = zlib.decompressobj(47), True, 0
+    for data in source():
+        used += len(data)
+        more = True
+        while data or more:
+            if stream.eof:
+                stream, fresh = zlib.decompressobj(47), True
+            if fresh and not (data := data.lstrip(b"\0")):
+                break
+            if fresh and len(data) > 2 and not _PACKED.match(data):
+                return
+            try:
+                plain = stream.decompress(data, PIECE)
+            except zlib.error:
+                return
+            fresh, more = False, len(plain) == PIECE
+            data = stream.unused_data if stream.eof else stream.unconsumed_tail
+            if plain or stream.eof:
+                yield plain, used - len(data)
+
+
+def _contents(source: Callable[[], Iterable[bytes]]) -> Iterator[Callable[[], Iterable[bytes]]]:
+    """What packed data holds, what that holds if it is packed itself, and so on."""
+    seen = set()
+    while True:
+        source = partial(lambda outer: (plain for plain, _ in _inflated(outer) if plain), source)
+        first = next(iter(source()), None)
+        if first is None or first in seen:  # some data unpacks to itself
+            return
+        seen.add(first)
+        yield source
+
+
+def _stretches(pieces: Iterable[bytes]) -> Iterator[str]:
+    """The stretches of text in the pieces, which are joined where a secret might go on."""
+    held: list[bytes] = []
+    for piece in pieces:
+        if settled := _SETTLED.match(piece):
+            yield from (x.decode() for x in _PLAIN.findall(b"".join([*held, piece[: settled.end()]])))
+            held, piece = [], piece[settled.end() :]
+        held.append(piece)
+    yield from (x.decode() for x in _PLAIN.findall(b"".join(held)))
+
+
+def _slices(data: bytes, start: int, end: int) -> Iterator[bytes]:
+    return (data[k : min(k + PIECE, end)] for k in range(start, end, PIECE))
+
+
+def _unpacked(data: Callable[[], Iterable[bytes]], depth: int, origin: tuple[int, int]) -> Iterator[Layer]:
+    """A layer for each stretch of text in packed data, made when it is asked for."""
+    for source in _contents(data):
+        for text in _stretches(source()):
+            yield Layer(text, depth, origin)
 
 
 def _runs(text: str) -> Iterator[Sequence[int]]:
@@ -147,8 +202,8 @@ def _runs(text: str) -> Iterator[Sequence[int]]:
             yield list(chain.from_iterable(lines))
 
 
-def _encoded(layer: Layer) -> Iterator[Layer]:
-    """A layer for each stretch of text in base64 runs, compressed or not.
+def _encoded(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
+    """A layer for each stretch of text in base64 runs, or its layers for compressed data.
 
     A run may start with other words, as in a URL path, so it is decoded from each of its first
     four characters: one of them is in step with the encoded part, wherever that starts.
@@ -175,14 +230,13 @@ def _encoded(layer: Layer) -> Iterator[Layer]:
                 yield Layer(match[0].decode(), layer.depth + 1, [groups[k // 3 - first] for k in range(*match.span())])
             done = 0
             for match in _PACKED.finditer(data):
-                if match.start() < done or (found := _inflated(data[match.start() :])) is None:
+                if match.start() < done:
                     continue
-                plain, used = found
-                done = match.start() + used
-                while (found := _inflated(plain)) is not None:
-                    plain = found[0]
-                for text in _PLAIN.findall(plain):
-                    yield Layer(text.decode(), layer.depth + 1, source(match.start(), done))
+                packed = partial(_slices, data, match.start(), len(data))
+                if used := max((used for _, used in _inflated(packed)), default=0):
+                    done = match.start() + used
+                    packed = partial(_slices, data, match.start(), done)
+                    yield _unpacked(packed, layer.depth + 1, source(match.start(), done))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -192,21 +246,29 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     secret; a span of the same kind found at several depths is listed with the lowest.
     """
     found: dict[tuple[int, int, int], int] = {}
-    seen, work = {(text, (0, len(text)))}, [Layer(text)]
+    seen: dict[bytes, int] = {}
+    work: list[Layer | Iterator[Layer]] = [Layer(text)]
     while work:
-        layer = work.pop(0)
+        layer = work.pop()
+        if not isinstance(layer, Layer):
+            if (more := next(layer, None)) is not None:
+                work += [layer, more]
+            continue
+        if layer.depth:
+            place = f"{layer.source(0, len(layer.text))} {layer.text}".encode("utf-8", "surrogatepass")
+            key = hashlib.blake2b(place, digest_size=16).digest()
+            if seen.get(key, layer.depth + 1) <= layer.depth:
+                continue
+            seen[key] = layer.depth
         for kind, start, end in base_findings(layer.text):
             start, end = layer.source(start, end)
-            found.setdefault((start, KINDS.index(kind), end), layer.depth)
-        inner = list(_encoded(layer))
+            span = start, KINDS.index(kind), end
+            found[span] = min(layer.depth, found.get(span, layer.depth))
         if "%" in layer.text:
-            inner.append(_replaced(layer, _PERCENT, _percent))
+            work += filter(None, [_replaced(layer, _PERCENT, _percent)])
         if "\\" in layer.text:
-            inner.append(_replaced(layer, _UNICODE, _unicode))
-        for more in inner:
-            if more is not None and (place := (more.text, more.source(0, len(more.text)))) not in seen:
-                seen.add(place)
-                work.append(more)
+            work += filter(None, [_replaced(layer, _UNICODE, _unicode)])
+        work += _encoded(layer)
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 

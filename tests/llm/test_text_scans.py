@@ -6,6 +6,7 @@ import base64
 import gzip
 import random
 import urllib.parse
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +145,22 @@ def test_base64_is_found_across_lines_and_after_other_words():
             assert hide(text, find_secrets(text), "*") == f"https://x.example/{path}* end"
 
 
+def test_compressed_data_is_read_to_its_end():
+    filler = b"some words, " * 100_000
+    nested = base64.b64encode(gzip.compress(random.Random(4).randbytes(2_000_000) + SECRET.encode()))
+    contents = {
+        "far on": gzip.compress(b"some words, " * 6_000_000 + SECRET.encode(), 1),
+        "across pieces": gzip.compress(b"x" * ((1 << 20) - 5) + b" " + SECRET.encode()),
+        "later member": gzip.compress(filler) + gzip.compress(b"more") + gzip.compress(SECRET.encode()),
+        "across members": gzip.compress(SECRET[:10].encode()) + gzip.compress(SECRET[10:].encode()),
+        "packed twice": zlib.compress(gzip.compress(filler + SECRET.encode())),
+        "long run inside": gzip.compress(b"a, " + nested, 1),
+    }
+    for name, data in contents.items():
+        text = f"key: {base64.b64encode(data).decode()} end"
+        assert hide(text, find_secrets(text), "*") == "key: * end", name
+
+
 def test_secrets_of_one_kind_do_not_overlap():
     assert find_secrets("secret=token:abcdefgh") == []  # the short first value takes the second name
     assert find_secrets("TOKEN : 'abcdef' AKIA" + "A" * 16) == [("assign", 0, 15, 0), ("access", 17, 37, 0)]
