@@ -13,9 +13,12 @@ from jobtrail.llm import (
     language_crf,
     length_histogram,
     ngram_join,
+    pitman_yor,
     scaled_sketch,
     secret_layers,
     subword_bag,
+    target_resampling,
+    token_alignment,
     url_rules,
     winnowing,
 )
@@ -112,3 +115,20 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the URL of every page by the allow and block rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(load_table(spark, folder, "pages"), rules)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's tokens between a byte-level and a sentencepiece vocabulary."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_alignment.align_documents(load_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json", tokenizers), model)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model; one fold in ten is never learnt from."""
+    return pitman_yor.score_documents(load_table(spark, folder, "documents"), folds=10, held_out=0)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts and draw one in twenty."""
+    return target_resampling.resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
