@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from jobtrail.llm.grammar import library_encoder
-from jobtrail.llm.pretokens import ragged
+from jobtrail.llm.pretokens import Encoder, ragged
 from jobtrail.llm.scratch import written
 from jobtrail.llm.textscan import Texts, chunks, span_hashes
 
 #: Bytes of text encoded at once.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
 
 _LINKS = (
     "chunk long, keys array<{key}>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
@@ -71,7 +72,7 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ragged(first_a, sizes, offsets), ragged(first_b, sizes, offsets)
 
 
-class PieceEncoder:
+class PieceEncoder(Encoder):
     """Encodes texts that begin with a blank by a sentencepiece model.
 
     No piece goes on from another character to a blank, so a text's blanks and the characters
@@ -79,40 +80,48 @@ class PieceEncoder:
     """
 
     def __init__(self, model: bytes) -> None:
+        super().__init__(self._stretches)
         self.model = SentencePieceProcessor(model_proto=model)
-        self.size = self.model.get_piece_size()
-        names = self.model.id_to_piece(list(range(self.size)))
+        self.lost = self.model.get_piece_size()  # marks a stretch that the model doesn't give back
+        names = self.model.id_to_piece(list(range(self.lost)))
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the model has pieces that go on across a blank")
         self.bytes = [
             bytes([int(name[3:5], 16)]) if self.model.is_byte(k) else name.replace("▁", " ").encode()
             for k, name in enumerate(names)
         ]
-        #: Bytes of each piece; the last entry is for what the model doesn't give back as it was.
+        #: Bytes of each piece, and none for ``lost``.
         self.lengths = np.array([*map(len, self.bytes), 0], dtype=np.int64)
 
-    def _stretch(self, stretch: bytes) -> list[int]:
-        # The model adds a blank in front, unless there is nothing to put it before.
-        ids = self.model.encode(stretch[1:].decode()) if len(stretch) > 1 else [self.model.piece_to_id("▁")]
-        return ids if b"".join(map(self.bytes.__getitem__, ids)) == stretch else [self.size]
+    def _stretches(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some stretches, and how many each has; ``lost`` for one that it changes."""
+        found, piece = self.model.encode([stretch[1:].decode() for stretch in stretches], num_threads=1), self.bytes.__getitem__
+        for k, stretch in enumerate(stretches):
+            if len(stretch) == 1:  # the model adds no blank before an empty text
+                found[k] = [self.model.piece_to_id("▁")]
+            elif b"".join(map(piece, found[k])) != stretch:
+                found[k] = [self.lost]
+        return np.array([*chain.from_iterable(found)], dtype=np.uint32), np.array([*map(len, found)])
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and where each text's ids begin (with the total at the end); ``size`` marks lost text."""
+        """All ids, and where each text's ids begin (with the total at the end)."""
         blank = texts.data == 0x20
         starts = blank.copy()
         starts[1:] &= ~blank[:-1]
-        starts[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+        starts[texts.offsets[:-1]] = True
         starts = np.flatnonzero(starts)
-        ends = np.append(starts[1:], len(texts.data))[: len(starts)]
-        _, where, back = np.unique(span_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
-        raw = texts.data.tobytes()
-        found = [self._stretch(raw[a:b]) for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-        sizes = np.array([len(ids) for ids in found], dtype=np.int64)
-        pool = np.array([k for ids in found for k in ids], dtype=np.int64)
-        lengths = sizes[back]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        ids = pool[ragged((np.cumsum(sizes) - sizes)[back], lengths, offsets)] if len(pool) else pool
-        return ids, offsets[np.searchsorted(starts, texts.offsets)]
+        ends = np.append(starts[1:], len(texts.data))
+        hashes = span_hashes(texts.data, starts, ends) | np.uint64(1)
+        if self.count > self.capacity:
+            self._forget()
+        _, new = np.unique(hashes, return_index=True)
+        new = new[self._find(hashes[new]) < 0]
+        if len(new):
+            raw = texts.data.tobytes()
+            self._learn(hashes[new], *self._stretches([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]))
+        entry = self._find(hashes)
+        offsets = np.concatenate([[0], np.cumsum(self.length[entry], dtype=np.int64)])
+        return self.pool[ragged(self.begin[entry], self.length[entry], offsets)], offsets[np.searchsorted(starts, texts.offsets)]
 
 
 class Aligner:
@@ -125,7 +134,7 @@ class Aligner:
         for token, k in vocabulary.items():
             self.lengths[k] = len(token)  # one character stands for one byte
         forms = lambda count, last: np.array([f"{k}{end}" for k in range(count) for end in (",", last)], dtype=object)
-        self.names_a, self.names_b = forms(len(self.lengths), "|"), forms(self.pieces.size, ";")
+        self.names_a, self.names_b = forms(len(self.lengths), "|"), forms(self.pieces.lost, ";")
 
     _loaded: dict[int, Aligner] = {}
 
@@ -146,11 +155,11 @@ class Aligner:
         """
         ids_a, rows_a = self.encoder(texts)
         ids_b, rows_b = self.pieces(texts)
-        ids_a = ids_a.astype(np.int64)
+        ids_a, ids_b = ids_a.astype(np.int64), ids_b.astype(np.int64)
         size = np.diff(texts.offsets)
         total = lambda lengths, rows: np.diff(np.concatenate([[0], np.cumsum(lengths)])[rows])
         kept = (size > 1) & (total(self.lengths[ids_a], rows_a) == size) & (total(self.pieces.lengths[ids_b], rows_b) == size)
-        kept &= total(ids_b == self.pieces.size, rows_b) == 0
+        kept &= total(ids_b == self.pieces.lost, rows_b) == 0
         n_a, n_b = np.where(kept, np.diff(rows_a), 0), np.where(kept, np.diff(rows_b), 0)
         ids_a, ids_b = ids_a[np.repeat(kept, np.diff(rows_a))], ids_b[np.repeat(kept, np.diff(rows_b))]
         last_a, last_b = align(np.cumsum(self.lengths[ids_a]), np.cumsum(self.pieces.lengths[ids_b]))
