@@ -171,6 +171,9 @@ def train(column: pa.Array, languages: list[str], steps: int = 40) -> LanguageCr
             labels.append(np.repeat(label_of[row : row + len(texts)], np.diff(found.words.first)))
             base += len(found.starts)
         row += len(texts)
+    model = LanguageCrf(names, *(np.zeros((len(names), 1 << _BITS)) for _ in range(4)), np.zeros((len(names),) * 2))
+    if not features:  # no text has a word
+        return model
     word, bucket, start, end, lexicon, grams = (np.concatenate(x) for x in zip(*features))
     label = np.concatenate(labels)
     # Deal whole spans into sequences at random; what is left over at the end is not used.
@@ -179,7 +182,6 @@ def train(column: pa.Array, languages: list[str], steps: int = 40) -> LanguageCr
     order = (random.permutation(spans)[:, None] * _SPAN + np.arange(_SPAN)).reshape(-1, _SEQUENCE).T
     count, size = len(names), 1 << _BITS
     truth = np.eye(count)[label]
-    model = LanguageCrf(names, *(np.zeros((count, size)) for _ in range(4)), np.zeros((count, count)))
     if not order.size:
         return model
     adam, mean = Adam(0.1), 1 / np.maximum(grams, 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrail.session import checkpoint_root
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a session that names none gets a temporary one."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobtrail-"))
-        return checkpoint_root(spark)
-
-
 def new_path(spark: SparkSession, name: str) -> str:
-    """A path below the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A path below the session's checkpoint folder that nothing else uses.
+
+    A session without one raises an error: executors would not see each other's local folders.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finds secrets in texts and in what is encoded inside them.
 
-A worklist starts with the text itself. Each layer is scanned for secrets. Then its URL
-escapes, Unicode escapes, base64 runs and compressed data are unwrapped into further layers,
+A worklist starts with the text itself. Each layer is scanned for secrets. Then its URL and
+Unicode escapes, base64 runs and compressed data are unwrapped into further layers,
 until nothing new appears. A layer seen before at the same place is not entered again, so cycles
 end, while copies of an encoded secret are all found. Every
 finding is mapped back to the characters of the original text that it came from.
@@ -13,11 +13,11 @@ import binascii
 import hashlib
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LEAST_VALUE, _LEAST_ACCESS = 6, 20
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}")
+_ESCAPE_START = re.compile(r"[%\\]")
+_BRACED = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}\Z")
+_HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+_LONGEST_ESCAPE = 10
 _LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
 #: A long run, or runs on lines that follow one another.
 _BASE64 = re.compile(
@@ -44,7 +47,6 @@ _BASE64 = re.compile(
     .replace("[A]", "[A-Za-z0-9+/_-]").replace("END", _LINE_END.pattern)
 )
 _LEAST_BASE64 = 16
-_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
 #: Stretches of decoded bytes that can hold a secret, encoded or not: no secret goes on across other bytes.
 _PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
 #: All up to the last place that no secret goes on across, encoded or not.
@@ -56,22 +58,28 @@ _FINDINGS = ArrayType(StructType().add("kind", "string").add("start", "integer")
 
 @dataclass
 class Layer:
-    """Some text, and for each of its characters where it comes from in the original.
+    """Some text, and where in the original each of its characters comes from.
 
-    Without ``origin`` the text is the original itself. A single pair holds for all characters.
+    Without ``starts`` and ``ends`` the text is the original itself, or all of it comes from
+    ``whole``. ``levels`` counts the escapes around each character, if there are any.
     """
 
     text: str
     depth: int = 0
-    origin: list[tuple[int, int]] | tuple[int, int] | None = None
+    starts: Sequence[int] | None = None
+    ends: Sequence[int] | None = None
+    whole: tuple[int, int] | None = None
+    levels: Sequence[int] | None = None
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The original characters behind a span, which must not be empty."""
-        if self.origin is None:
-            return start, end
-        if isinstance(self.origin, tuple):
-            return self.origin
-        return min(a for a, _ in self.origin[start:end]), max(b for _, b in self.origin[start:end])
+        if self.starts is None:
+            return self.whole or (start, end)
+        return self.starts[start], self.ends[end - 1]
+
+    def depth_of(self, start: int, end: int) -> int:
+        """The number of encodings around a span."""
+        return self.depth + (max(self.levels[start:end]) if self.levels else 0)
 
 
 def base_findings(text: str) -> Iterator[tuple[str, int, int]]:
@@ -87,44 +95,64 @@ def base_findings(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", match.start(), match.end()
 
 
-def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
-    """The layer with every decodable match of an escape pattern replaced, if there is any."""
-    parts, origin, last = [], [], 0
-    spread = not isinstance(layer.origin, tuple)
-    for match in pattern.finditer(layer.text):
-        decoded = decode(match[0])
-        if decoded is not None:
-            parts += [layer.text[last : match.start()], decoded]
-            if spread:
-                origin += [layer.source(k, k + 1) for k in range(last, match.start())]
-                origin += [layer.source(match.start(), match.end())] * len(decoded)
-            last = match.end()
-    if not parts:
-        return None
-    parts.append(layer.text[last:])
-    if spread:
-        origin += [layer.source(k, k + 1) for k in range(last, len(layer.text))]
-    return Layer("".join(parts), layer.depth + 1, origin if spread else layer.origin)
-
-
-def _as_text(data: bytes) -> str | None:
-    """The bytes as text, if they are UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if _CONTROL.search(text) else text
+def _escape_end(chars: list[str]) -> tuple[int, int] | None:
+    """Length and code of the escape that ends with the last character, if one does."""
+    if chars[-1] in _HEX_DIGITS:
+        for mark, digits in (("%", 2), ("\\x", 2), ("\\u", 4)):
+            length = len(mark) + digits
+            if len(chars) >= length and chars[-length] == mark[0] and chars[-digits - 1] == mark[-1]:
+                code = chars[-digits:]
+                if _HEX_DIGITS.issuperset(code):
+                    return length, int("".join(code), 16)
+    elif chars[-1] == "}" and (match := _BRACED.search("".join(chars[-_LONGEST_ESCAPE:]))):
+        return len(match[0]), int(match[1], 16)
+    return None
 
 
-def _percent(match: str) -> str | None:
-    return _as_text(unquote_to_bytes(match))
+def _unescaped(layer: Layer) -> Layer | None:
+    """The layer with all URL and Unicode escapes decoded, however deeply nested, if it has any.
 
-
-def _unicode(match: str) -> str | None:
-    codes = [int(code, 16) for code in re.findall(r"[0-9A-Fa-f]{2,}", match.replace("{", "").replace("}", ""))]
-    if any(code > 0x10FFFF for code in codes):
+    A decoded character at once takes part in the escapes around it, so one pass is enough and
+    takes time in proportion to the text. Secrets are ASCII, so other characters need not be right.
+    """
+    text = layer.text
+    if not _ESCAPE.search(text):
         return None
-    return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    chars: list[str] = []
+    starts, ends, levels = array("q"), array("q"), array("q")
+    k, opened = 0, -_LONGEST_ESCAPE
+    while k < len(text):
+        if len(chars) - opened >= _LONGEST_ESCAPE:  # no escape is open: copy all up to the next
+            found = _ESCAPE_START.search(text, k)
+            stop = found.start() if found else len(text)
+            chars.extend(text[k:stop])
+            starts.extend(range(k, stop))
+            ends.extend(range(k + 1, stop + 1))
+            levels.extend([0] * (stop - k))
+            if stop == len(text):
+                break
+            k = stop
+        char, start, end, level = text[k], k, k + 1, 0
+        k += 1
+        while True:
+            if char in "%\\":
+                opened = len(chars)
+            chars.append(char)
+            starts.append(start)
+            ends.append(end)
+            levels.append(level)
+            if not (found := _escape_end(chars)):
+                break
+            length, code = found
+            start, level = starts[-length], max(levels[-length:]) + 1
+            char = chr(code) if code < 0x80 else "\ufffd"
+            for part in (chars, starts, ends, levels):
+                del part[-length:]
+            recent = range(len(chars) - 1, max(len(chars) - _LONGEST_ESCAPE, -1), -1)
+            opened = next((n for n in recent if chars[n] in "%\\"), len(chars) - _LONGEST_ESCAPE)
+    if layer.starts is not None:
+        starts, ends = array("q", map(layer.starts.__getitem__, starts)), array("q", (layer.ends[end - 1] for end in ends))
+    return Layer("".join(chars), layer.depth, None if layer.whole else starts, None if layer.whole else ends, layer.whole, levels)
 
 
 def _inflated(source: Callable[[], Iterable[bytes]]) -> Iterator[tuple[bytes, int]]:
@@ -185,7 +213,7 @@ def _unpacked(data: Callable[[], Iterable[bytes]], depth: int, origin: tuple[int
     """A layer for each stretch of text in packed data, made when it is asked for."""
     for source in _contents(data):
         for text in _stretches(source()):
-            yield Layer(text, depth, origin)
+            yield Layer(text, depth, whole=origin)
 
 
 def _runs(text: str) -> Iterator[Sequence[int]]:
@@ -213,6 +241,7 @@ def _encoded(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
             run = layer.text[places.start : places.stop]
         else:
             run = "".join(map(layer.text.__getitem__, places))
+        depth = layer.depth_of(places[0], places[-1] + 1) + 1
         run = run.rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) < _LEAST_BASE64 - 2:
             continue
@@ -227,7 +256,8 @@ def _encoded(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
             for match in _PLAIN.finditer(data):
                 first = match.start() // 3
                 groups = [source(3 * k, 3 * k + 3) for k in range(first, -(-match.end() // 3))]
-                yield Layer(match[0].decode(), layer.depth + 1, [groups[k // 3 - first] for k in range(*match.span())])
+                starts, ends = zip(*(groups[k // 3 - first] for k in range(*match.span())))
+                yield Layer(match[0].decode(), depth, starts, ends)
             done = 0
             for match in _PACKED.finditer(data):
                 if match.start() < done:
@@ -236,7 +266,7 @@ def _encoded(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
                 if used := max((used for _, used in _inflated(packed)), default=0):
                     done = match.start() + used
                     packed = partial(_slices, data, match.start(), done)
-                    yield _unpacked(packed, layer.depth + 1, source(match.start(), done))
+                    yield _unpacked(packed, depth, source(match.start(), done))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -254,20 +284,21 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
             if (more := next(layer, None)) is not None:
                 work += [layer, more]
             continue
-        if layer.depth:
+        if layer.depth or layer.levels:
             place = f"{layer.source(0, len(layer.text))} {layer.text}".encode("utf-8", "surrogatepass")
             key = hashlib.blake2b(place, digest_size=16).digest()
             if seen.get(key, layer.depth + 1) <= layer.depth:
                 continue
             seen[key] = layer.depth
         for kind, start, end in base_findings(layer.text):
+            depth = layer.depth_of(start, end)
+            if layer.levels and depth == layer.depth:
+                continue  # no escape inside: the layer with escapes has it, perhaps with more around it
             start, end = layer.source(start, end)
             span = start, KINDS.index(kind), end
-            found[span] = min(layer.depth, found.get(span, layer.depth))
-        if "%" in layer.text:
-            work += filter(None, [_replaced(layer, _PERCENT, _percent)])
-        if "\\" in layer.text:
-            work += filter(None, [_replaced(layer, _UNICODE, _unicode)])
+            found[span] = min(depth, found.get(span, depth))
+        if layer.levels is None:
+            work += filter(None, [_unescaped(layer)])
         work += _encoded(layer)
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
@@ -302,9 +333,10 @@ def scan(rows: DataFrame, text: str = "text", keep: list[str] | None = None, mas
     """The kept columns (default: all but the text), ``findings`` and ``hidden_text`` for every row.
 
     ``hidden_text`` is the text with each finding replaced by ``mask``. A null text has no
-    findings and stays null.
+    findings and stays null. Columns that have the new ones' names already are replaced.
     """
     keep = [name for name in rows.columns if name != text] if keep is None else keep
+    keep = [name for name in keep if name not in ("findings", "hidden_text")]
     schema = rows.select(*keep).schema.add("findings", _FINDINGS).add("hidden_text", "string")
     return rows.select(*keep, F.col(text).alias("_scanned")).mapInArrow(partial(_scan, mask=mask), schema)
 

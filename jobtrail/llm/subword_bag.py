@@ -153,21 +153,22 @@ def fit(documents: DataFrame, labels: DataFrame, folds: int = 5, held_out: int =
     return train(rows["text"].combine_chunks(), rows["_toxic"].to_numpy(), toxic_share)
 
 
-def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model, place: int, keep: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        last = batch.num_columns - 1
-        scores = [model.value.score(texts) for texts in chunks(batch.column(last))]
+        scores = [model.value.score(texts) for texts in chunks(batch.column(place))]
         column = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:last], column], [*batch.schema.names[:last], "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:keep], column], [*batch.schema.names[:keep], "score"])
 
 
 def score(rows: DataFrame, model: SubwordBag, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The kept columns (default: all but the text) and ``score``, from 0 to 1, for every row.
 
-    Null and empty texts get the score of a passage without known n-grams, which is low.
+    Null and empty texts get the score of a passage without known n-grams, which is low. A column
+    that is called ``score`` already is replaced.
     """
-    keep = [name for name in rows.columns if name != text] if keep is None else keep
+    keep = [name for name in (rows.columns if keep is None else keep) if name != "score" and (keep or name != text)]
     shared = rows.sparkSession.sparkContext.broadcast(SubwordBag(model.weights.astype(np.float32), model.bias))
-    return rows.select(*keep, F.col(text).alias("_scored")).mapInArrow(
-        partial(_score, model=shared), rows.select(*keep).schema.add("score", "double")
+    sent = keep if text in keep else [*keep, text]  # a kept text is sent once
+    return rows.select(*sent).mapInArrow(
+        partial(_score, model=shared, place=sent.index(text), keep=len(keep)), rows.select(*keep).schema.add("score", "double")
     )

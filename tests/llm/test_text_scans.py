@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import random
+import time
 import urllib.parse
 import zlib
 
@@ -165,3 +166,56 @@ def test_secrets_of_one_kind_do_not_overlap():
     assert find_secrets("secret=token:abcdefgh") == []  # the short first value takes the second name
     assert find_secrets("TOKEN : 'abcdef' AKIA" + "A" * 16) == [("assign", 0, 15, 0), ("access", 17, 37, 0)]
     assert find_secrets("") == [] and find_secrets("%25" * 40) == []
+
+
+def test_nested_escapes_are_decoded_to_the_end():
+    nested = {
+        "password%25252525" + "3Dhunter2hunter2": 5,
+        "password\\u005cu005cu005cu003dhunter2hunter2": 4,
+        "password%5Cu00253Dhunter2hunter2": 3,  # URL escape, Unicode escape, URL escape
+        "password%2%353Dhunter2hunter2": 3,  # an escape whose own digit is escaped
+        "password\\u{3d}hunter%32hunter2": 1,
+    }
+    for text, depth in nested.items():
+        assert ("assign", 2, 2 + len(text), depth) in find_secrets(f"é {text} é%%4"), text
+
+
+def test_long_escape_chains_take_linear_time():
+    def seconds(text):
+        start = time.perf_counter()
+        find_secrets(text)
+        return time.perf_counter() - start
+
+    for unit in ("25", "5Cu0025", "41%"):
+        short, long = (min(seconds("%" + unit * (size // len(unit))) for _ in range(2)) for size in (100_000, 400_000))
+        assert long < 8 * short and long < 10
+
+
+def test_plain_secrets_equal_single_patterns():
+    chance = random.Random(8)
+    parts = ["password", "API_KEY", "token", "=", ": ", '"', "'", "AKIA", "ABCDEFGH12345678", "deadbeef", "0123456789abcdef", "xyz", " ", "\n", "é", "%41", "/"]
+    patterns = {
+        "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+",
+    }
+    least = {"access": 20, "hex": 24}
+    for _ in range(500):
+        text = "".join(chance.choices(parts, k=chance.randint(1, 25)))
+        expected = {
+            (kind, *match.span()) for kind, pattern in patterns.items() for match in regex.finditer(pattern, text)
+            if (len(match[1]) >= 6 if kind == "assign" else len(match[0]) >= least[kind])
+        }
+        assert {x[:3] for x in find_secrets(text) if x[3] == 0} == expected
+
+
+def test_languages_of_new_texts_and_wordless_samples():
+    # Invented languages: each has its own syllables.
+    chance = random.Random(3)
+    syllables = {"aa": ["ka", "lo", "mi"], "bb": ["scht", "ung", "ver"], "cc": ["ção", "ez", "nh"]}
+    line = lambda name, size=60: " ".join("".join(chance.choices(syllables[name], k=chance.randint(1, 4))) for _ in range(size))
+    names = [*syllables] * 30
+    model = language_crf.train(pa.array([line(name) for name in names]), names)
+    shares, _ = model.predict(next(chunks(pa.array([*map(line, syllables), line("aa", 90) + " " + line("bb", 10), ""]))))
+    assert [model.languages[k] for k in shares[:4].argmax(axis=1)] == ["aa", "bb", "cc", "aa"]
+    assert 0.8 < shares[3, 0] < 0.97
+    assert language_crf.train(pa.array(["", "!!"]), ["aa", "bb"]).languages == ["aa", "bb"]
