@@ -15,7 +15,7 @@ other names are carried along unchanged, up to the last stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm import bpe_queue, ngram_join, secret_layers, subword_bag, winnowing
@@ -28,8 +28,17 @@ TOXIC = 0.5
 
 
 def _packed(documents: DataFrame) -> DataFrame:
-    """The text beside a struct of all columns, so that no column can clash with a result."""
-    return documents.select(F.struct("*").alias("row"), "text")
+    """The text beside a struct of the other columns, so that no column can clash with a result.
+
+    Each text goes to the Python workers once, which halves what they hold.
+    """
+    others = [name for name in documents.columns if name != "text"]
+    return documents.select(F.struct(*others).alias("row"), "text")
+
+
+def _unpacked(packed: DataFrame, names: list[str], **fresh: Column) -> DataFrame:
+    """The columns of ``names`` again: new ones where given, else from the packed ones."""
+    return packed.select(*(fresh[name].alias(name) if name in fresh else F.col("row")[name].alias(name) for name in names))
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -40,7 +49,8 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep documents that a model learnt from the folder's labels does not find toxic."""
     model = subword_bag.fit(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
-    return subword_bag.score(_packed(documents), model).where(F.col("score") < TOXIC).select("row.*")
+    scored = subword_bag.score(_packed(documents), model, keep=["row", "text"])
+    return _unpacked(scored.where(F.col("score") < TOXIC), documents.columns, text=F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +68,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts, encoded ones included, and count characters anew."""
     found = secret_layers.scan(_packed(documents))
-    fresh = {"text": F.col("hidden_text"), "n_chars": F.length("hidden_text").cast("long")}
-    return found.select(*(fresh.get(name, F.col("row")[name]).alias(name) for name in documents.columns))
+    return _unpacked(found, documents.columns, text=F.col("hidden_text"), n_chars=F.length("hidden_text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
