@@ -169,6 +169,35 @@ def top_sql_errors(decoded: DataFrame, top: int = 10, marker: str = SQL_ERROR_MA
     )
 
 
+#: What a launcher log says about a finished task.
+TASK_MARK = "Finished task "
+TASK_REPORT = (
+    TASK_MARK + r"[0-9]{1,9}\.[0-9]{1,9} in stage [0-9]{1,9}\.[0-9]{1,9} \(TID [0-9]{1,9}\) in [0-9]{1,9} ms on [^ ]+ \(executor"
+)
+
+
+def stage_profile(decoded: DataFrame) -> DataFrame:
+    """Each run's stages by the task reports in its log, all attempts and retries together.
+
+    Columns: run_id, stage, tasks, total_ms, max_ms, slowest_host (of the longest task, the first
+    in the log on ties) and skew (the longest task's time over the mean; null if no task took
+    any). Tasks are added up where their log is read, so one row per run and stage is shuffled.
+    """
+    lines = _matching_lines(decoded, TASK_MARK).where(F.col("line").contains(TASK_MARK))
+    # The outer generator keeps the pattern from being matched again by the filter on its result.
+    words = F.explode_outer(F.array(F.split(F.regexp_substr("line", F.lit(TASK_REPORT)), " ")))
+    tasks = lines.select("run_id", "line_no", words.alias("w")).where(F.col("w").isNotNull()).select(
+        "run_id", F.substring_index(F.col("w")[5], ".", 1).cast("int").alias("stage"),
+        F.col("w")[9].cast("long").alias("ms"), F.col("w")[12].alias("host"), "line_no",
+    )
+    longest_first = F.struct(F.col("ms"), -F.col("line_no"))
+    stages = tasks.groupBy("run_id", "stage").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("ms").alias("total_ms"), F.max("ms").alias("max_ms"),
+        F.max_by("host", longest_first).alias("slowest_host"),
+    )
+    return stages.withColumn("skew", F.when(F.col("total_ms") > 0, F.col("max_ms") / (F.col("total_ms") / F.col("tasks"))))
+
+
 def charset_breakdown(decoded_all: DataFrame) -> DataFrame:
     """Files and bytes per decoding charset, 'undecodable' for neither."""
     return decoded_all.groupBy(

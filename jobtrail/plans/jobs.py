@@ -10,6 +10,7 @@ repeated with a new output folder.
 Run from the command line::
 
     python -m jobtrail.plans.jobs job-ledger --input IN --output OUT [--stored PATH]
+    python -m jobtrail.plans.jobs read-requests --input FILES --output OUT
     python -m jobtrail.plans.jobs upsert --input IN --output OUT
     python -m jobtrail.plans.jobs daily-versions --input IN --output OUT
     python -m jobtrail.plans.jobs masked-logs --input IN --output OUT
@@ -32,7 +33,7 @@ from jobtrail.operators.states import terminal_states
 from jobtrail.plans.inputs import RunInputs
 from jobtrail.sinks.tables import write_new_table
 from jobtrail.sources.logs import decode_logs
-from jobtrail.sources.requests import parse_requests, request_quarantine
+from jobtrail.sources.requests import parse_requests, read_request_files, request_quarantine
 from jobtrail.sources.tables import load_table
 
 
@@ -81,6 +82,19 @@ def run_job_ledger(
     return out
 
 
+def run_read_requests(spark: SparkSession, files: str, output_folder: str) -> DataFrame:
+    """Read request records landed as JSON files; write and return one typed request per run.
+
+    Writes ``requests``, ``quarantine`` (records whose body is no valid request) and
+    ``unreadable`` (lines that are no record, with their file's path).
+    """
+    root = output_folder.rstrip("/")
+    records, unreadable = read_request_files(spark, files)
+    write_new_table(unreadable, f"{root}/unreadable")
+    write_new_table(request_quarantine(records), f"{root}/quarantine")
+    return _save(spark, parse_requests(records), f"{root}/requests")
+
+
 def run_upsert(spark: SparkSession, input_folder: str, output: str) -> None:
     """Merge the queued writes into the stored ledger; write the result as a new table."""
     inputs = RunInputs(spark, input_folder)
@@ -137,7 +151,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m jobtrail.plans.jobs")
     parser.add_argument(
         "command",
-        choices=["job-ledger", "upsert", "daily-versions", "masked-logs", "ledger-diff", "database-export"],
+        choices=["job-ledger", "read-requests", "upsert", "daily-versions", "masked-logs", "ledger-diff", "database-export"],
     )
     parser.add_argument("--input", required=True, help="folder of input tables")
     parser.add_argument("--output", required=True, help="folder or table to write")
@@ -146,6 +160,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"jobtrail {args.command}").getOrCreate()
     if args.command == "job-ledger":
         run_job_ledger(spark, args.input, args.output, args.stored)
+    elif args.command == "read-requests":
+        run_read_requests(spark, args.input, args.output)
     elif args.command == "upsert":
         run_upsert(spark, args.input, args.output)
     elif args.command == "daily-versions":

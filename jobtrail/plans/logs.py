@@ -75,3 +75,8 @@ def log_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_log_digest(spark: SparkSession, folder: str) -> DataFrame:
     """One audit row per run's log: charset, bytes, lines, masked and error lines."""
     return log_ops.run_log_digest(RunInputs(spark, folder).decoded_logs)
+
+
+def stage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage of every run: its tasks, their times, the slowest host and the skew."""
+    return log_ops.stage_profile(RunInputs(spark, folder).decoded_logs)

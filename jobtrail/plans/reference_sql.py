@@ -245,6 +245,15 @@ SELECT run_id, work_order_code, app_name, is_async, application_id, launch_error
        completed
 FROM runs"""
 
+OVERLAPPING_RUNS_SQL = f"""WITH {_RUNS},
+launched AS (SELECT r.*, t.final_at FROM runs r LEFT JOIN terminal t USING (run_id) WHERE NOT launch_error)
+SELECT r.run_id, r.work_order_code, r.launched_at, count(*) AS running,
+       arg_min(q.run_id, (q.launched_at, q.run_id)) AS oldest_run_id
+FROM launched r JOIN launched q ON q.work_order_code = r.work_order_code
+ AND (q.launched_at, q.run_id) < (r.launched_at, r.run_id)
+ AND (q.final_at IS NULL OR q.final_at > r.launched_at)
+GROUP BY r.run_id, r.work_order_code, r.launched_at"""
+
 _MASK = """CASE WHEN contains({x}, '[ey') THEN '    ********<mask>**********'
      WHEN starts_with({x}, 'ey') THEN '********<mask>**********' ELSE {x} END"""
 
@@ -421,6 +430,7 @@ REFERENCE_SQL = {
     "state_timeline": STATE_TIMELINE_SQL,
     "state_transition_counts": STATE_TRANSITION_COUNTS_SQL,
     "runs_table": RUNS_TABLE_SQL,
+    "overlapping_runs": OVERLAPPING_RUNS_SQL,
     "start_records": START_RECORDS_SQL,
     "upsert_ledger": UPSERT_LEDGER_SQL,
     "ledger_as_of": LEDGER_AS_OF_SQL,

@@ -10,6 +10,7 @@ from jobtrail.functions.lines import split_lines
 from jobtrail.functions.masking import mask_line
 from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.time import utc_date
+from jobtrail.operators import overlaps
 from jobtrail.operators import runs as run_ops
 from jobtrail.operators.exports import export_list, exported_rows, requested_exports
 from jobtrail.operators.ledger import WRITE_COLUMNS
@@ -112,6 +113,11 @@ def app_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("failure_rate", (F.col("failed") / F.col("runs")).cast("double"))
 
 
+def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs launched while earlier runs of the same work order were still running."""
+    return overlaps.overlapping_runs(RunInputs(spark, folder).runs)
+
+
 def database_export(spark: SparkSession, folder: str) -> DataFrame:
     """The source rows that the launched runs' requests export, each export once."""
     inputs = RunInputs(spark, folder)

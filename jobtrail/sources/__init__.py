@@ -7,6 +7,7 @@ from jobtrail.sources.requests import (
     classify_request_records,
     parse_requests,
     read_job_requests,
+    read_request_files,
     request_quarantine,
 )
 from jobtrail.sources.logs import (
@@ -23,6 +24,7 @@ __all__ = [
     "classify_request_records",
     "parse_requests",
     "read_job_requests",
+    "read_request_files",
     "request_quarantine",
     "decode_logs",
     "read_job_logs",

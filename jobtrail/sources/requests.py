@@ -63,6 +63,31 @@ def _text_form(kind: Column, text: Column) -> Column:
     )
 
 
+def _parsed_text(text: str) -> Column:
+    """A generator of ``_list`` and ``_whole``, which tell what JSON value a text is.
+
+    try_parse_json stops after the first complete value, so text after it would go unseen. Inside
+    brackets and inside braces such text is an error or a second element: no text can close both
+    early.
+    """
+    return F.inline(
+        F.array(
+            F.struct(
+                F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_list"),
+                F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull().alias("_whole"),
+            )
+        )
+    )
+
+
+def _is_object(value: Column) -> Column:
+    """Whether a text parsed by ``_parsed_text``, whose first value is given, is one JSON object."""
+    single = F.try_variant_get("_list", "$[1]", "variant").isNull()
+    return F.coalesce(
+        value.isNotNull() & F.col("_whole") & single & F.schema_of_variant(value).startswith("OBJECT<"), F.lit(False)
+    )
+
+
 def classify_request_records(records: DataFrame) -> DataFrame:
     """Every landed record with its typed fields and why it is invalid, if it is.
 
@@ -79,26 +104,13 @@ def classify_request_records(records: DataFrame) -> DataFrame:
         "record_id",
         "received_at",
         "body",
-        # try_parse_json stops after the first complete value, so text after the object
-        # would go unseen. Inside brackets and inside braces such text is an error or a
-        # second element: no text can close both early.
-        F.inline(
-            F.array(
-                F.struct(
-                    F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("_list"),
-                    F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull().alias("_whole"),
-                )
-            )
-        ),
+        _parsed_text("body"),
     ).select(
-        "record_id", "received_at", "body", "_whole",
+        "record_id", "received_at", "body", "_whole", "_list",
         F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
-        F.try_variant_get("_list", "$[1]", "variant").isNull().alias("_single"),
     )
     v = F.col("_v")
-    is_object = F.coalesce(
-        v.isNotNull() & F.col("_whole") & F.col("_single") & F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)
-    )
+    is_object = _is_object(v)
     kinds = {f.name: _field_kind(v, f.name) for f in REQUEST_BODY.fields}
     typed = F.struct(
         is_object.alias("_is_object"), *[k.alias(f"_{name}_kind") for name, k in kinds.items()]
@@ -193,7 +205,35 @@ def request_quarantine(records: DataFrame) -> DataFrame:
     )
 
 
-def read_job_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed request records (Parquet, request_records layout) at ``path``
-    and parse them into one typed request per run."""
-    return parse_requests(spark.read.schema(REQUEST_RECORDS).parquet(path))
+def read_request_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Request records from text files with one JSON object a line, and the lines that hold none.
+
+    A line must be one object with ``record_id`` (an integer), ``received_at`` (an ISO 8601 time,
+    UTC if it names no zone) and ``body`` (the posted text as a string); other fields are ignored.
+    Returns the records in the request_records layout, and (path, line) of every other line that
+    is not empty. How lines are dealt over files makes no difference to the records.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.col("value") != "")
+    parsed = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"), _parsed_text("value"))
+    value = F.try_variant_get("_list", "$[0]", "variant")
+    field = lambda name, kind: F.when(_field_kind(value, name) == _VARIANT_TYPE[kind], F.try_variant_get(value, f"$.{name}", kind.simpleString()))
+    received = field("received_at", StringType())
+    received = F.when(received.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"), received).otherwise(F.concat(received, F.lit("Z")))
+    fields = F.struct(
+        field("record_id", LongType()).alias("record_id"), received.try_cast("timestamp").alias("received_at"), field("body", StringType()).alias("body")
+    )
+    # A generator, so that filters on its result don't parse the line again.
+    rows = parsed.select("path", "line", F.inline(F.array(F.struct(F.when(_is_object(value), fields).alias("r")))))
+    whole = F.col("r.record_id").isNotNull() & F.col("r.received_at").isNotNull() & F.col("r.body").isNotNull()
+    whole = F.coalesce(whole, F.lit(False))
+    return rows.where(whole).select("r.*"), rows.where(~whole).select("path", "line")
+
+
+def read_job_requests(spark: SparkSession, path: str, files: bool = False) -> DataFrame:
+    """Read landed request records at ``path`` and parse them into one typed request per run.
+
+    ``path`` is a Parquet table in the request_records layout, or with ``files`` a folder of text
+    files with one JSON object a line (see ``read_request_files``).
+    """
+    records = read_request_files(spark, path)[0] if files else spark.read.schema(REQUEST_RECORDS).parquet(path)
+    return parse_requests(records)

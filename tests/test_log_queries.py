@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 import brute_force as bf
 from compare import _norm
 from conftest import data_folder
+from jobtrail.operators import logs as log_ops
 from jobtrail.plans import ledger, logs, runs
 
 SCALES = ["sf0.001", "odd"]
@@ -210,3 +212,33 @@ def test_masked_text_is_stable(spark, case):
     for r in logs.masked_logs(spark, folder).collect():
         lines = bf.split_lines(r.masked_text)
         assert "\n".join(bf.mask(l) for l in lines) == "\n".join(lines)
+
+
+def test_stage_profile(spark, case):
+    folder, _, decoded = case
+    report = re.compile(r"Finished task [0-9]{1,9}\.[0-9]{1,9} in stage ([0-9]{1,9})\.[0-9]{1,9} \(TID [0-9]{1,9}\) in ([0-9]{1,9}) ms on ([^ ]+) \(executor")
+    stages = defaultdict(list)
+    for d in decoded:
+        if d["run_id"] is not None and d["decode_ok"]:
+            for line_no, line in enumerate(bf.split_lines(d["log_text"])):
+                if match := report.search(line):
+                    stages[d["run_id"], int(match[1])].append((int(match[2]), -line_no, match[3]))
+    expected = []
+    for (run_id, stage), tasks in stages.items():
+        total, (longest, _, host) = sum(task[0] for task in tasks), max(tasks)
+        expected.append({
+            "run_id": run_id, "stage": stage, "tasks": len(tasks), "total_ms": total, "max_ms": longest,
+            "slowest_host": host, "skew": longest / (total / len(tasks)) if total else None,
+        })
+    df = logs.stage_profile(spark, folder)
+    assert rows(df) == norm_rows(expected, df.columns)
+
+
+def test_stage_profile_of_odd_reports(spark):
+    line = "Finished task {}.0 in stage 3.{} (TID 9) in {} ms on {} (executor 1)"
+    text = "\n".join([
+        line.format(1, 0, 0, "host-a"), line.format(1, 1, 0, "host-b"),  # a retry; no time at all
+        "no task", line.format(1, 0, 1234567890, "host-c"), "finished task 1.0 in stage 3.0 (TID 9) in 5 ms on x (executor",
+    ])
+    decoded = spark.createDataFrame([(1, text, True), (2, None, False)], "run_id long, log_text string, decode_ok boolean")
+    assert [tuple(row) for row in log_ops.stage_profile(decoded).collect()] == [(1, 3, 2, 0, 0, "host-a", None)]

@@ -40,3 +40,35 @@ def test_path_readers(spark):
     assert spark_rows(got) == spark_rows(intake.parse_requests(spark, folder))
     decoded = read_job_logs(spark, f"{folder}/log_files.parquet").drop("modification_time")
     assert spark_rows(decoded) == spark_rows(logs.read_job_logs(spark, folder))
+
+
+def test_requests_from_json_files_however_lines_are_dealt(spark, scratch_dir):
+    import json
+    import random
+
+    from compare import spark_rows
+    from jobtrail.plans import intake, jobs
+
+    folder = data_folder("odd")
+    lines = [
+        json.dumps({"received_at": row.received_at.isoformat() + "Z", "body": row.body, "record_id": row.record_id, "more": 1}, ensure_ascii=row.record_id % 2 == 0)
+        for row in load_table(spark, folder, "request_records").selectExpr("record_id", "body", "to_timestamp_ntz(cast(received_at as string)) as received_at").collect()
+    ]
+    broken = [
+        "{", "[1]", "null", lines[0] + lines[1], '{"record_id": "1", "received_at": "2026-03-01T00:00:00Z", "body": ""}',
+        '{"record_id": 1, "received_at": "soon", "body": ""}', '{"record_id": 1, "received_at": "2026-03-01T00:00:00Z"}', " ",
+    ]
+    for number, files in enumerate((1, 7)):
+        mixed = [*lines, *broken, ""]
+        random.Random(number).shuffle(mixed)
+        os.makedirs(f"{scratch_dir}/{number}/in/later")
+        for k in range(files):
+            with open(f"{scratch_dir}/{number}/in/{'later/' if k % 2 else ''}{k}.json", "w", encoding="utf-8") as out:
+                out.write("\n".join(mixed[k::files]))
+        requests = jobs.run_read_requests(spark, f"{scratch_dir}/{number}/in", f"{scratch_dir}/{number}/out")
+        assert spark_rows(requests) == spark_rows(intake.parse_requests(spark, folder))
+        quarantine = spark.read.parquet(f"{scratch_dir}/{number}/out/quarantine")
+        assert spark_rows(quarantine) == spark_rows(intake.request_quarantine(spark, folder))
+        unreadable = spark.read.parquet(f"{scratch_dir}/{number}/out/unreadable").collect()
+        assert sorted(row.line for row in unreadable) == sorted(broken)
+        assert all(row.path.endswith(".json") for row in unreadable)
