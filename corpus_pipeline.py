@@ -15,6 +15,9 @@ other names are carried along unchanged, up to the last stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,22 @@ from jobtrail.sources.tables import load_table
 TOXIC = 0.5
 
 
+#: Documents handed to a Python worker at once. Texts are long, so Spark's default of 10,000 rows
+#: would keep several copies of tens of megabytes in every worker.
+BATCH_ROWS = 500
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a stage with ``BATCH_ROWS``. The setting stays, as the stage's result is computed later."""
+
+    @wraps(stage)
+    def prepared(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, documents, folder)
+
+    return prepared
+
+
 def _packed(documents: DataFrame) -> DataFrame:
     """The text beside a struct of the other columns, so that no column can clash with a result.
 
@@ -46,6 +65,7 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(written(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(documents.columns)
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep documents that a model learnt from the folder's labels does not find toxic."""
     model = subword_bag.fit(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
@@ -53,24 +73,28 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
     return _unpacked(scored.where(F.col("score") < TOXIC), documents.columns, text=F.col("text"))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the lowest id of every group of documents that are at least 80 percent alike."""
     groups = ngram_join.similar_groups(documents)
     return _without(documents, groups.where(F.col("component_id") < F.col("doc_id")))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep documents of which less than a twentieth repeats benchmark passages."""
     found = winnowing.contamination(documents, load_table(spark, folder, "benchmark"))
     return _without(documents, found.where(winnowing.is_contaminated()))
 
 
+@_in_small_batches
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts, encoded ones included, and count characters anew."""
     found = secret_layers.scan(_packed(documents))
     return _unpacked(found, documents.columns, text=F.col("hidden_text"), n_chars=F.length("hidden_text").cast("long"))
 
 
+@_in_small_batches
 def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids and their number: (doc_id, n_tokens, ids)."""
     encoded = bpe_queue.encode(documents.select("doc_id", "text"), vocabulary("byte_bpe_multi_50k.tiktoken"))
