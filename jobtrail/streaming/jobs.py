@@ -10,6 +10,8 @@ default is a folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,7 @@ from jobtrail.streaming.sinks import (
     BATCH_ID,
     BatchParts,
     latest_base,
+    near,
     read_initial,
     write_base,
     write_initial,
@@ -61,14 +64,13 @@ def _merged_ledger(
 ) -> DataFrame:
     """The ledger held by a folder of ledger parts, up to (not including) ``before``.
 
-    Starts from the newest compacted base below ``before``, else the initial
-    content, and merges the parts after it. With ``keys`` only those work
+    Starts from the newest base that ``compact_ledger`` wrote below ``before``, else
+    the initial content, and merges the parts after it, or their compacted copies. With ``keys`` only those work
     orders are read; with ``slim`` the log text is left out.
     """
     base, upto = latest_base(spark, root, LEDGER, before)
     start = base if base is not None else read_initial(spark, root, LEDGER)
-    parts = BatchParts(spark, root, LEDGER).read(before=before)
-    parts = parts.where(F.col(BATCH_ID) > upto).drop(BATCH_ID)
+    parts = BatchParts(spark, root, LEDGER).read(before=before, since=upto + 1).drop(BATCH_ID)
     frames = [parts] + ([start] if start is not None else [])
     if keys is not None:
         frames = [f.join(keys, ledger_ops.KEY, "left_semi") for f in frames]
@@ -77,10 +79,9 @@ def _merged_ledger(
     return ledger_ops.upsert_ledger(frames[0], frames[1] if len(frames) > 1 else None)
 
 
-def _compact(spark: SparkSession, root: str, batch_id: int, every: int | None) -> None:
-    """Every ``every`` batches, write the ledger so far as a base (never deleting parts)."""
-    if every and (batch_id + 1) % every == 0:
-        write_base(_merged_ledger(spark, root, before=batch_id + 1), root, batch_id)
+def _last_writes(parts: DataFrame) -> DataFrame:
+    """One row per key of some ledger parts, the one that wins."""
+    return ledger_ops.upsert_ledger(parts).withColumn(BATCH_ID, F.lit(None).cast("long"))
 
 
 def stream_ledger(
@@ -100,9 +101,10 @@ def stream_ledger(
     because the merge keeps the largest (run_id, phase), a late older write or
     a replay changes nothing, and the order of batches does not matter.
 
-    With ``compact_every``, every that many batches the ledger so far is
-    written as a base (``<sink>/base/upto=<batch>``); readers then start from
-    the newest base and skip the parts it covers. Parts are never deleted.
+    With ``compact_every``, that many parts are merged into one copy, that many
+    copies into a larger one, and so on, so a row is written anew only a
+    logarithmic number of times. Readers take the largest copies and skip what
+    they cover. Parts are never deleted.
     """
     spark = writes.sparkSession
     if stored is not None:
@@ -111,7 +113,8 @@ def stream_ledger(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(ledger_ops.upsert_ledger(batch), batch_id)
-        _compact(spark, sink, batch_id, compact_every)
+        if compact_every:
+            parts.compact(batch_id, compact_every, _last_writes)
 
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger"), trigger)
 
@@ -188,7 +191,8 @@ def ledger_status_stream(
             F.sum("rows").cast("long").alias("rows")
         )
         counts.write(total.where(F.col("rows") > 0), batch_id)
-        _compact(spark, root, batch_id, compact_every)
+        if compact_every:
+            ledger_parts.compact(batch_id, compact_every, _last_writes)
 
     return _start(writes, handle, _checkpoint(spark, checkpoint, "ledger_status"), trigger)
 
@@ -243,8 +247,8 @@ def terminal_states_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            parts.compact(batch_id)
+        if compact_every:
+            parts.compact(batch_id, compact_every)
 
     writer = (
         table.writeStream.outputMode("update")
@@ -284,6 +288,13 @@ QUARANTINE = (
 )
 
 
+def first_landed(requests: DataFrame) -> DataFrame:
+    """Each run's request with the smallest record_id."""
+    others = [name for name in requests.columns if name != "run_id"]
+    first = requests.groupBy("run_id").agg(F.min_by(F.struct(*others), F.col("record_id")).alias("r"))
+    return first.select("run_id", "r.*")
+
+
 def request_intake_stream(
     records: DataFrame,
     sink: str,
@@ -293,11 +304,10 @@ def request_intake_stream(
 ) -> StreamingQuery:
     """Parse request bodies as they land; bad ones go to a quarantine.
 
-    Records must arrive in record_id order. A batch keeps each run's first
-    valid record, drops runs already accepted by earlier batches (an
-    anti-join on run_id against earlier parts, reading that one column), and
-    writes the rest under ``<sink>/requests``; invalid records go to
-    ``<sink>/quarantine``.
+    A batch writes each run's first valid record under ``<sink>/requests`` and
+    its invalid records under ``<sink>/quarantine``; it reads nothing that earlier
+    batches wrote. A request that lands again later is dropped when the table is
+    read (``read_intake``) or compacted: a run's smallest record_id wins.
     """
     spark = records.sparkSession
     accepted = BatchParts(spark, f"{sink}/requests", REQUESTS)
@@ -309,19 +319,17 @@ def request_intake_stream(
             classified.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames()),
             batch_id,
         )
-        first = parse_requests(batch)
-        seen = accepted.read(before=batch_id).select("run_id")
-        accepted.write(first.join(seen, "run_id", "left_anti"), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            accepted.compact(batch_id)
-            quarantine.compact(batch_id)
+        accepted.write(parse_requests(batch), batch_id)
+        if compact_every:
+            accepted.compact(batch_id, compact_every, first_landed)
+            quarantine.compact(batch_id, compact_every)
 
     return _start(records, handle, _checkpoint(spark, checkpoint, "requests"), trigger)
 
 
 def read_intake(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
     """(requests, quarantine) accepted so far by ``request_intake_stream``."""
-    requests = BatchParts(spark, f"{sink}/requests", REQUESTS).read().drop(BATCH_ID)
+    requests = first_landed(BatchParts(spark, f"{sink}/requests", REQUESTS).read()).drop(BATCH_ID)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE).read().drop(BATCH_ID)
     return requests, quarantine
 
@@ -357,8 +365,8 @@ def log_intake_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts.write(decode_logs(batch), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            parts.compact(batch_id)
+        if compact_every:
+            parts.compact(batch_id, compact_every)
 
     return _start(log_files, handle, _checkpoint(spark, checkpoint, "logs"), trigger)
 
@@ -389,8 +397,8 @@ LOG_DIGEST = (
     .add("masked_body", StringType())
 )
 
-#: Ledger rows, and the keys whose row a batch withdrew.
-LEDGER_CHANGES = StructType([*LEDGER.fields]).add("withdrawn", BooleanType())
+#: What runs now contribute to the ledger. ``firm`` rows can't be withdrawn any more.
+LEDGER_CHANGES = StructType([*LEDGER.fields]).add("firm", BooleanType()).add("withdrawn", BooleanType())
 
 FIRST_FINALS = (
     StructType()
@@ -444,22 +452,20 @@ def job_ledger_stream(
        with a final state: the smallest final seq, its state and time
        (``<sink>/finals``; the first final state of a run is the minimum over
        these rows, so raw callbacks, the largest input, are never read again);
-    3. finds the work orders whose runs it touched (a new request, launch, log
-       or final state) and recomputes their ledger rows from what is kept for
-       all runs of those work orders, merged over their stored rows; the rows
-       are the batch's part of ``<sink>/ledger``. A touched work order left
-       without a row is marked as withdrawn there.
-
-    With ``compact_every``, every that many batches each table of the sink
-    is copied into one compacted folder, so later batches open one file set
-    instead of one per earlier batch.
-
-    A work order is recomputed whole, not patched: a log that arrives later
-    can turn a run's final write into none (an undecodable file), which no
-    merge of new writes could undo. A run's start write shows before its
-    final write is known and is replaced once it is. The ledger is, per work
-    order, its row in the latest part that holds it, else its stored row
-    (``read_job_ledger``).
+    3. looks up the runs it touched (a new request, launch, log or final state) in what is
+       kept, and writes the ledger row that each of them now makes as the batch's part of
+       ``<sink>/ledger``.
+
+    The kept tables are sorted by run, and only the row groups near the touched runs are read.
+    Nothing is looked up by work order, so a batch costs the same however long the stream has run
+    and however often a work order is run again.
+
+    The ledger is merged when it is read (``read_job_ledger``): the latest run of a work order
+    wins, with the row that its latest batch gave it. Only one kind of write can be withdrawn: the
+    final write of a run whose launch failed, if an undecodable log lands after it. Such a run is
+    marked as withdrawn, and the next run's row counts again.
+
+    With ``compact_every``, each table of the sink is compacted in levels (``BatchParts.compact``).
     """
     spark = next(iter(inputs.values())).sparkSession
     write_initial(stored.select(*LEDGER.fieldNames()), f"{sink}/ledger")
@@ -473,10 +479,10 @@ def job_ledger_stream(
         ]
         tagged = inputs[name].select(F.lit(name).alias("kind"), *cols)
         envelope = tagged if envelope is None else envelope.unionByName(tagged)
-    accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS)
-    launch_parts = BatchParts(spark, f"{sink}/launches", LAUNCHES)
-    digests = BatchParts(spark, f"{sink}/digests", LOG_DIGEST)
-    finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS)
+    accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS, sort_by="run_id")
+    launch_parts = BatchParts(spark, f"{sink}/launches", LAUNCHES, sort_by="run_id")
+    digests = BatchParts(spark, f"{sink}/digests", LOG_DIGEST, sort_by="run_id")
+    finals = BatchParts(spark, f"{sink}/finals", FIRST_FINALS, sort_by="run_id")
     ledger = BatchParts(spark, f"{sink}/ledger", LEDGER_CHANGES)
     quarantine = BatchParts(spark, f"{sink}/quarantine", QUARANTINE)
     undecodable = BatchParts(
@@ -503,54 +509,57 @@ def job_ledger_stream(
         undecodable.write(new_logs.where(~F.col("decode_ok")), batch_id)
         new_logs = new_logs.where(F.col("run_id").isNotNull())
 
-        first = parse_requests(new["request_records"], keep_sent_name=True)
-        seen = accepted.read(before=batch_id).select("run_id")
-        accepted.write(first.join(seen, "run_id", "left_anti"), batch_id)
+        accepted.write(parse_requests(new["request_records"], keep_sent_name=True), batch_id)
         launch_parts.write(new["launches"], batch_id)
         digests.write(run_ops.log_digest(new_logs), batch_id)
-        new_finals = first_finals(new["state_changes"])
-        finals.write(new_finals, batch_id)
-
-        requests = run_ops.resolve_job_key(accepted.read(before=batch_id + 1).drop(BATCH_ID))
-        touched = (
-            first.select("run_id")
-            .unionByName(new["launches"].select("run_id"))
-            .unionByName(new_finals.select("run_id"))
-            .unionByName(new_logs.select("run_id"))
-            .distinct()
-        )
-        keys = requests.join(touched, "run_id", "left_semi").select("work_order_code").distinct()
-        key_runs = requests.join(keys, "work_order_code", "left_semi")
-        run_ids = key_runs.select("run_id")
-
-        def kept(parts: BatchParts) -> DataFrame:
-            return parts.read(before=batch_id + 1).drop(BATCH_ID).join(run_ids, "run_id", "left_semi")
-
-        runs = run_ops.run_facts(key_runs, kept(launch_parts), merge_first_finals(kept(finals)))
-        writes = run_ops.run_writes(runs, kept(digests))
-        base = stored.join(keys, "work_order_code", "left_semi")
-        rows = ledger_ops.upsert_ledger(writes, base).withColumn("withdrawn", F.lit(False))
-        rows = keys.join(rows, ledger_ops.KEY, "left")
-        ledger.write(rows.withColumn("withdrawn", F.col("withdrawn").isNull()), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            for parts in (accepted, launch_parts, digests, finals, ledger):
-                parts.compact(batch_id)
+        finals.write(first_finals(new["state_changes"]), batch_id)
+
+        per_run = (accepted, launch_parts, digests, finals)
+        landed = [parts.read(before=batch_id + 1, since=batch_id).select("run_id") for parts in per_run]
+        touched = reduce(DataFrame.unionByName, landed).distinct()
+        nearby = near(touched, "run_id")
+        kept = [
+            parts.read(before=batch_id + 1).where(nearby).join(touched, "run_id", "left_semi").drop(BATCH_ID)
+            for parts in per_run
+        ]
+        ledger.write(run_rows(first_landed(kept[0]), *kept[1:]), batch_id)
+        if compact_every:
+            accepted.compact(batch_id, compact_every, first_landed)
+            for parts in (launch_parts, digests, finals):
+                parts.compact(batch_id, compact_every)
+            ledger.compact(batch_id, compact_every, _live_rows)
 
     return _start(envelope, handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
 
 
-def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
-    """The ledger of a ``job_ledger_stream`` sink: per work order its row in the
-    latest part that holds it, unless withdrawn there, else its row in the sink's
-    initial content."""
-    stored = read_initial(spark, f"{sink}/ledger", LEDGER)
-    parts = BatchParts(spark, f"{sink}/ledger", LEDGER_CHANGES).read()
-    row = F.struct(*[F.col(c) for c in [*ledger_ops.VALUES, "withdrawn"]])
-    latest = parts.groupBy(ledger_ops.KEY).agg(F.max_by(row, F.col(BATCH_ID)).alias("r"))
-    current = latest.where(~F.col("r.withdrawn")).select(
-        ledger_ops.KEY, *[F.col(f"r.{c}").alias(c) for c in ledger_ops.VALUES]
+def run_rows(requests: DataFrame, launches: DataFrame, digests: DataFrame, finals: DataFrame) -> DataFrame:
+    """The ledger row that each requested and launched run now makes, or that it makes none."""
+    runs = run_ops.run_facts(run_ops.resolve_job_key(requests), launches, merge_first_finals(finals))
+    writes = run_ops.run_writes(runs, digests)
+    row = F.struct("log_content", "job_status", "application_id", "phase")
+    last = writes.groupBy("run_id").agg(F.max_by(row, F.col("phase")).alias("w"))
+    logs = digests.select("run_id", F.col("decode_ok").alias("readable"))
+    firm = ~F.col("launch_error") | F.coalesce(F.col("readable"), F.lit(False))
+    return runs.join(logs, "run_id", "left").join(last, "run_id", "left").select(
+        ledger_ops.KEY, "run_id", "w.*", firm.alias("firm"), F.col("w").isNull().alias("withdrawn")
     )
-    if stored is None:
-        return current
-    untouched = stored.join(latest.select(ledger_ops.KEY), ledger_ops.KEY, "left_anti")
-    return current.unionByName(untouched.select(*ledger_ops.LEDGER_COLUMNS))
+
+
+def _latest_runs(rows: DataFrame) -> DataFrame:
+    """Per work order, the row of its latest run, as its latest batch left it."""
+    values = [name for name in rows.columns if name != ledger_ops.KEY]
+    latest = F.max_by(F.struct(*values), F.struct("run_id", BATCH_ID))
+    return rows.groupBy(ledger_ops.KEY).agg(latest.alias("r")).select(ledger_ops.KEY, "r.*")
+
+
+def _live_rows(changes: DataFrame) -> DataFrame:
+    """What later batches may still need: the last firm row per work order, others, and withdrawals."""
+    return _latest_runs(changes.where("firm")).unionByName(changes.where("not firm"))
+
+
+def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
+    """The ledger of a ``job_ledger_stream`` sink, merged over its initial content."""
+    changes = BatchParts(spark, f"{sink}/ledger", LEDGER_CHANGES).read()
+    withdrawn = changes.where("withdrawn").select("run_id").distinct()
+    current = _latest_runs(changes.where("not withdrawn").join(withdrawn, "run_id", "left_anti"))
+    return ledger_ops.upsert_ledger(current, read_initial(spark, f"{sink}/ledger", LEDGER))

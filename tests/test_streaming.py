@@ -189,7 +189,7 @@ def test_ledger_streams_with_compaction(spark, scratch_dir):
             s["ledger_writes"], sink, ck, stored=stored, compact_every=1
         ),
     )
-    assert os.listdir(f"{sink}/base")
+    assert os.listdir(f"{sink}/compacted/base")
     got = jobs.read_stream_ledger(spark, sink)
     assert spark_rows(got) == spark_rows(ledger.upsert_ledger(spark, folder))
 
