@@ -9,6 +9,7 @@ from compare import spark_rows
 from conftest import data_folder
 from jobtrail.plans import intake, ledger, logs, states
 from jobtrail.plans.inputs import RunInputs
+from jobtrail.schemas import LEDGER
 from jobtrail.sinks.jdbc import execute_statements, write_ledger_jdbc
 from jobtrail.sources.tables import RAW_TABLES, load_table
 from jobtrail.streaming import jobs
@@ -116,9 +117,8 @@ def test_jdbc_upsert(spark):
     url = "jdbc:derby:memory:jobtrail_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     execute_statements(spark, url, props, [
-        "CREATE TABLE LEDGER (work_order_key VARCHAR(1024) NOT NULL PRIMARY KEY, "
-        "work_order_code VARCHAR(1024) NOT NULL, log_content CLOB, job_status INT NOT NULL, "
-        "application_id VARCHAR(1024))"
+        "CREATE TABLE LEDGER (work_order_key VARCHAR(64) NOT NULL PRIMARY KEY, "
+        "work_order_code CLOB NOT NULL, log_content CLOB, job_status INT NOT NULL, application_id CLOB)"
     ])
     inputs = RunInputs(spark, folder)
     rows = ledger.job_ledger(spark, folder)
@@ -134,6 +134,11 @@ def test_jdbc_upsert(spark):
     kept = inputs.ledger_stored.join(rows.select("work_order_code"), "work_order_code", "left_anti")
     want = kept.select(*back.columns).unionByName(rows.select(*back.columns))
     assert spark_rows(back) == spark_rows(want)
+    # Very long codes that differ only at the end stay apart and whole.
+    long = [("x" * 100_000 + end, end, 4, None, 1, 1) for end in ("a", "b", "b ")]
+    write_ledger_jdbc(spark.createDataFrame(long, LEDGER), url, "LEDGER", props, exact_key=True)
+    found = spark.read.jdbc(url, "LEDGER", properties=props).where("JOB_STATUS = 4").select("WORK_ORDER_CODE", "LOG_CONTENT").collect()
+    assert {tuple(row) for row in found} >= {row[:2] for row in long}
 
 
 def test_command_line_ledger_once(spark, scratch_dir):
