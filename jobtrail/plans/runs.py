@@ -12,10 +12,11 @@ from jobtrail.functions.paths import run_id_from_path
 from jobtrail.functions.time import utc_date
 from jobtrail.operators import overlaps
 from jobtrail.operators import runs as run_ops
-from jobtrail.operators.exports import export_list, exported_rows, requested_exports
+from jobtrail.operators.exports import export_list, exported_rows, requested_exports, table_access
 from jobtrail.operators.ledger import WRITE_COLUMNS
 from jobtrail.operators.logs import SQL_ERROR_MARKER
 from jobtrail.plans.inputs import RunInputs
+from jobtrail.sources.requests import parse_requests
 
 
 def runs_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +124,11 @@ def database_export(spark: SparkSession, folder: str) -> DataFrame:
     inputs = RunInputs(spark, folder)
     asked = requested_exports(inputs.requests, inputs.launches)
     return exported_rows(export_list(asked), inputs.source_rows)
+
+
+def table_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which operators exported which source tables, how often and with what success."""
+    inputs = RunInputs(spark, folder)
+    requests = run_ops.resolve_job_key(parse_requests(inputs.request_records, keep_sent_name=True, keep_operator=True))
+    runs = run_ops.run_facts(requests, inputs.launches, inputs.terminal)
+    return table_access(requests, runs, run_ops.final_facts(runs, inputs.digest))

@@ -94,7 +94,8 @@ def classify_request_records(records: DataFrame) -> DataFrame:
     Columns: record_id, received_at, body, reason (null for a valid record,
     else 'not_json', 'no_run_id' or 'bad_field'), run_id, job_biz_id,
     app_name_sent (appName as sent), app_name (defaulted), is_async,
-    request_text, and the arrival form of each field (``<field>_form``).
+    request_text, operator (null unless it is text), and the arrival form of each field
+    (``<field>_form``).
     """
     # The parsed body and the field types are produced by generators (inline of
     # a one-element array). Filters on a generator's output cannot be pushed
@@ -159,6 +160,7 @@ def classify_request_records(records: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("is_async"),
         text("requestText").alias("request_text"),
+        F.when(_field_kind(v, "operator") == "STRING", F.try_variant_get(v, "$.operator", "string")).alias("operator"),
         _text_form(kind("jobBizId"), text("jobBizId")).alias("jobBizId_form"),
         _text_form(kind("appName"), app_sent).alias("appName_form"),
         F.when(kind("async").isin("absent", "null"), kind("async"))
@@ -181,7 +183,7 @@ REQUEST_COLUMNS = [
 ]
 
 
-def parse_requests(records: DataFrame, keep_sent_name: bool = False) -> DataFrame:
+def parse_requests(records: DataFrame, keep_sent_name: bool = False, keep_operator: bool = False) -> DataFrame:
     """One typed request per run, from its valid record with the smallest record_id.
 
     Duplicate landings of a request (same body, later record) never replace
@@ -192,6 +194,8 @@ def parse_requests(records: DataFrame, keep_sent_name: bool = False) -> DataFram
     payload = ["job_biz_id", "app_name", "is_async", "request_text", "record_id"]
     if keep_sent_name:
         payload.append("app_name_sent")
+    if keep_operator:
+        payload.append("operator")
     first = classified.groupBy("run_id").agg(
         F.min_by(F.struct(*payload), F.col("record_id")).alias("r")
     )

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
+
+import pytest
 
 from conftest import data_folder
 from jobtrail import schemas
 from jobtrail.operators.exports import export_list, exported_rows, refused_requests, requested_exports
-from jobtrail.plans import jobs, runs
+from jobtrail.plans import intake, jobs, runs
+from jobtrail.sources.tables import load_table
 
 DAY = dt.date(2026, 5, 1)
 
@@ -46,3 +51,26 @@ def test_export_job_writes_rows_lists_and_refusals(spark, scratch_dir):
     assert read("rows").count() == runs.database_export(spark, folder).count() > 0
     exporting = read("exports").select("run_id").distinct().count()
     assert exporting + read("refused").count() == read("requested").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_table_access_equals_a_plain_count(spark, scale):
+    folder = data_folder(scale)
+    bodies = {row.record_id: json.loads(row.body) for row in load_table(spark, folder, "request_records").collect() if row.body.startswith('{"') and row.body.endswith("}")}
+    status = {row.run_id: row.job_status for row in runs.final_status(spark, folder).collect()}
+    launched = {row.run_id: row.launched_at for row in load_table(spark, folder, "launches").collect()}
+    expected = {}
+    for request in intake.parse_requests(spark, folder).collect():
+        if request.run_id not in launched:
+            continue
+        operator = bodies[request.record_id].get("operator")
+        found = re.search(r", tables=\[([A-Za-z0-9_,]+)\], where=dt>='(\d{4}-\d\d-\d\d)', batchSize=\d+\}\Z", request.request_text or "")
+        names = set(found[1].split(",")) if found else {None}
+        for name in {None} if "" in names else names:
+            entry = expected.setdefault((operator if isinstance(operator, str) else None, name), [0, 0, []])
+            entry[0] += 1
+            entry[1] += status.get(request.run_id) == 4
+            entry[2].append(launched[request.run_id])
+    rows = runs.table_access_audit(spark, folder).collect()
+    assert {tuple(row) for row in rows} == {(*key, n, done, min(at), max(at)) for key, (n, done, at) in expected.items()}
+    assert len(rows) == len(expected) > 1
