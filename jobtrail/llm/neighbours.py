@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def id_chunk(rows: DataFrame, key: str) -> Column:
     return number.cast("long") * parts + F.least(F.greatest(F.floor(inside * parts), F.lit(0)), F.lit(parts - 1))
 
 
-def with_next_lower(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next_lower(
+    rows: DataFrame, key: str, columns: list[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Add ``next_<column>`` from the row with the next lower id; the lowest id gets the highest's.
 
     Ids must be unique and not null. Each chunk of neighbouring ids is sorted by itself. The top
     row of the chunk below joins it as a guest, so that its last row finds its neighbour too.
     The table of top rows has at most as many rows as there are chunks, a number that the
     session's settings bound, so it is broadcast.
+
+    ``derive`` adds columns that cost much to compute. It is applied when all rows are in place, so
+    that finding the places doesn't compute them as well.
     """
     rows = rows.withColumn("_chunk", id_chunk(rows, key))
     tops = rows.groupBy("_chunk").agg(F.max(key).alias("_top"))
@@ -48,6 +55,7 @@ def with_next_lower(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     everyone = rows.withColumn("_guest", F.lit(False)).unionByName(
         guests.withColumnRenamed("_host", "_chunk").withColumn("_guest", F.lit(True))
     )
+    everyone = derive(everyone)
     downward = Window.partitionBy("_chunk").orderBy("_guest", F.col(key).desc())
     for name in columns:
         everyone = everyone.withColumn(f"next_{name}", F.lead(name).over(downward))

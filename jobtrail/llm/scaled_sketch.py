@@ -53,9 +53,20 @@ def resemblance(one: Column, other: Column) -> Column:
     return shared / (F.size(one) + F.size(other) - shared)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of one text's shingles that the other text has, whatever its length."""
-    return F.size(F.array_intersect(part, whole)) / F.size(part)
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
+    """Estimated share of one text's shingles that the other text has, whatever its length.
+
+    Null if none of the first text's hashes lies below the threshold: its lowest one, kept in their
+    place, says nothing about a longer text, which need not have kept it.
+    """
+    return F.when(F.array_max(part) < _LOWEST + 2**64 // scale, F.size(F.array_intersect(part, whole)) / F.size(part))
+
+
+def merged(one: Column, other: Column, scale: int = SCALE) -> Column:
+    """The fingerprint of all shingles that either of two texts has."""
+    every = F.array_sort(F.array_union(one, other))
+    kept = F.filter(every, lambda h: h < _LOWEST + 2**64 // scale)
+    return F.when(F.size(kept) > 0, kept).otherwise(F.slice(every, 1, 1))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -68,10 +79,11 @@ def half_edited(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     The replacement is the beginning of the next text, as long as what it replaces or whole if
     shorter; texts follow one another by descending id, and the first follows the last.
     Returns (key, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next, kept_in_edited); the last is the containment of the text in its edited form.
+    near_next, kept_in_edited); the last is the containment of the text in its edited form, null
+    where it can't be told.
     """
     rows = rows.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    rows = with_next_lower(with_sketch(rows, "body", "sketch"), key, ["body", "sketch"])
+    rows = with_next_lower(rows, key, ["body", "sketch"], lambda placed: with_sketch(placed, "body", "sketch"))
     length = F.length("body")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("body", F.lit(1), length - half), F.substring("next_body", F.lit(1), half))
