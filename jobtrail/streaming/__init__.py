@@ -10,6 +10,7 @@ nor repeat effects. Readers of a sink combine its parts (see ``sinks``).
 from jobtrail.streaming.sinks import BatchParts
 from jobtrail.streaming.jobs import (
     job_ledger_stream,
+    ledger_lag_stream,
     ledger_status_stream,
     log_intake_stream,
     request_intake_stream,
@@ -20,6 +21,7 @@ from jobtrail.streaming.jobs import (
 __all__ = [
     "BatchParts",
     "job_ledger_stream",
+    "ledger_lag_stream",
     "ledger_status_stream",
     "log_intake_stream",
     "request_intake_stream",

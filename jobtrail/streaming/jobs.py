@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -25,6 +26,8 @@ from pyspark.sql.types import (
 )
 
 from jobtrail.functions.status import is_final_state, state_code, state_name
+from jobtrail.functions.time import seconds_between
+from jobtrail.operators import freshness
 from jobtrail.operators import ledger as ledger_ops
 from jobtrail.operators import runs as run_ops
 from jobtrail.schemas import LAUNCHES, LEDGER, LOG_FILES, REQUEST_RECORDS, STATE_CHANGES
@@ -386,6 +389,25 @@ _KINDS = {
 }
 
 
+def _one_stream(inputs: dict[str, DataFrame]) -> DataFrame:
+    """The four raw inputs as one stream of tagged rows, so one checkpoint orders them all."""
+    tagged = []
+    for name in _KINDS:
+        cols = [
+            F.struct(*[F.col(f.name) for f in schema.fields]).alias(other)
+            if other == name
+            else F.lit(None).cast(schema).alias(other)
+            for other, schema in _KINDS.items()
+        ]
+        tagged.append(inputs[name].select(F.lit(name).alias("kind"), *cols))
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def _by_kind(rows: DataFrame) -> dict[str, DataFrame]:
+    """A batch of tagged rows as the four raw inputs again."""
+    return {name: rows.where(F.col("kind") == name).select(f"{name}.*") for name in _KINDS}
+
+
 ACCEPTED_REQUESTS = StructType([*REQUESTS.fields]).add("app_name_sent", StringType())
 
 LOG_DIGEST = (
@@ -469,16 +491,6 @@ def job_ledger_stream(
     """
     spark = next(iter(inputs.values())).sparkSession
     write_initial(stored.select(*LEDGER.fieldNames()), f"{sink}/ledger")
-    envelope = None
-    for name, schema in _KINDS.items():
-        cols = [
-            F.struct(*[F.col(f.name) for f in schema.fields]).alias(other)
-            if other == name
-            else F.lit(None).cast(s).alias(other)
-            for other, s in _KINDS.items()
-        ]
-        tagged = inputs[name].select(F.lit(name).alias("kind"), *cols)
-        envelope = tagged if envelope is None else envelope.unionByName(tagged)
     accepted = BatchParts(spark, f"{sink}/requests", ACCEPTED_REQUESTS, sort_by="run_id")
     launch_parts = BatchParts(spark, f"{sink}/launches", LAUNCHES, sort_by="run_id")
     digests = BatchParts(spark, f"{sink}/digests", LOG_DIGEST, sort_by="run_id")
@@ -491,9 +503,6 @@ def job_ledger_stream(
         StructType().add("path", StringType()).add("run_id", LongType()).add("length", LongType()),
     )
 
-    def of_kind(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.col("kind") == name).select(f"{name}.*")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -502,7 +511,7 @@ def job_ledger_stream(
             batch.unpersist()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = {n: of_kind(batch, n) for n in _KINDS}
+        new = _by_kind(batch)
         bad = classify_request_records(new["request_records"]).where(F.col("reason").isNotNull())
         quarantine.write(bad.select(*QUARANTINE.fieldNames()), batch_id)
         new_logs = decode_logs(new["log_files"], require_run_id=False)
@@ -529,7 +538,7 @@ def job_ledger_stream(
                 parts.compact(batch_id, compact_every)
             ledger.compact(batch_id, compact_every, _live_rows)
 
-    return _start(envelope, handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
+    return _start(_one_stream(inputs), handle, _checkpoint(spark, checkpoint, "job_ledger"), trigger)
 
 
 def run_rows(requests: DataFrame, launches: DataFrame, digests: DataFrame, finals: DataFrame) -> DataFrame:
@@ -563,3 +572,77 @@ def read_job_ledger(spark: SparkSession, sink: str) -> DataFrame:
     withdrawn = changes.where("withdrawn").select("run_id").distinct()
     current = _latest_runs(changes.where("not withdrawn").join(withdrawn, "run_id", "left_anti"))
     return ledger_ops.upsert_ledger(current, read_initial(spark, f"{sink}/ledger", LEDGER))
+
+
+# --- how far the ledger trails what lands ------------------------------------
+
+RUN_DAYS = (
+    StructType()
+    .add("run_id", LongType())
+    .add("day", DateType())
+    .add("requested", BooleanType())
+    .add("launched_at", TimestampType())
+    .add("launch_error", BooleanType())
+    .add("readable", BooleanType())
+    .add("final", StructType().add("seq", LongType()).add("at", TimestampType()))
+)
+LAGS = StructType().add("day", DateType()).add("landed_at", TimestampType()).add("newest_write_at", TimestampType())
+
+
+def ledger_lag_stream(
+    inputs: dict[str, DataFrame],
+    sink: str,
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """Keep, for each day, how far the newest ledger write trails the rows that landed by then.
+
+    ``inputs`` are those of ``job_ledger_stream``. What landed for each run on each day is kept
+    under ``<sink>/runs``, and every batch writes a new version of the daily table under
+    ``<sink>/days``. A batch looks up only the runs it touched. All runs are read again only if one
+    of these held a day's newest write and has lost it. Days come from landing times, so the table
+    does not depend on how rows are dealt to batches, on their order, or on restarts.
+    """
+    spark = next(iter(inputs.values())).sparkSession
+    runs = BatchParts(spark, f"{sink}/runs", RUN_DAYS, sort_by="run_id")
+    lags = BatchParts(spark, f"{sink}/days", LAGS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            update(_by_kind(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    def update(new: dict[str, DataFrame], batch_id: int) -> None:
+        runs.write(freshness.run_days(new), batch_id)
+        touched = runs.read(before=batch_id + 1, since=batch_id).select("run_id").distinct()
+        after = runs.read(before=batch_id + 1).where(near(touched, "run_id")).join(touched, "run_id", "left_semi")
+        before = after.where(F.col(BATCH_ID) < batch_id)
+
+        earlier = lags.latest(before=batch_id).withColumn("held", F.struct("newest_write_at")).drop("newest_write_at")
+        days = earlier.unionByName(freshness.landing_days(new), allowMissingColumns=True)
+        days = days.groupBy("day").agg(F.max("landed_at").alias("landed_at"), F.max("held").alias("held")).persist()
+        newest = freshness.update_newest(days, before, after).persist()
+        try:
+            if not newest.where("fallen").isEmpty():
+                lags.write(days.join(freshness.newest_writes(runs.read(before=batch_id + 1), days), "day"), batch_id)
+            else:
+                lags.write(days.join(newest, "day"), batch_id)
+        finally:
+            newest.unpersist()
+            days.unpersist()
+        if compact_every:
+            runs.compact(batch_id, compact_every)
+
+    return _start(_one_stream(inputs), handle, _checkpoint(spark, checkpoint, "ledger_lag"), trigger)
+
+
+def read_ledger_lag(spark: SparkSession, sink: str) -> DataFrame:
+    """(day, landed_at, newest_write_at, lag_seconds) of a ``ledger_lag_stream`` sink.
+
+    The lag is null on days before the first write and negative where clocks disagree.
+    """
+    lag = seconds_between(F.col("newest_write_at"), F.col("landed_at"))
+    return BatchParts(spark, f"{sink}/days", LAGS).latest().withColumn("lag_seconds", lag)

@@ -11,6 +11,7 @@ and stops; otherwise it runs until stopped.
     python -m jobtrail.streaming.run requests --landing L --sink OUT
     python -m jobtrail.streaming.run logs --landing L --sink OUT [--log-dir D]
     python -m jobtrail.streaming.run job-ledger --landing L --stored S --sink OUT [--log-dir D]
+    python -m jobtrail.streaming.run ledger-lag --landing L --sink OUT [--log-dir D]
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def landing_stream(spark: SparkSession, landing: str, table: str, max_files: int
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m jobtrail.streaming.run")
     parser.add_argument(
-        "job", choices=["ledger", "ledger-status", "terminal-states", "requests", "logs", "job-ledger"]
+        "job",
+        choices=["ledger", "ledger-status", "terminal-states", "requests", "logs", "job-ledger", "ledger-lag"],
     )
     parser.add_argument("--landing", required=True, help="folder with one landing folder per table")
     parser.add_argument("--sink", required=True)
@@ -87,11 +89,12 @@ def main(argv: list[str] | None = None) -> None:
             compact_every=args.compact_every,
         )
     else:
-        tables = ["request_records", "launches", "state_changes", "log_files"]
-        query = jobs.job_ledger_stream(
-            {t: stream(t) for t in tables}, stored, args.sink, args.checkpoint, trigger,
-            compact_every=args.compact_every,
-        )
+        raw = {t: stream(t) for t in ["request_records", "launches", "state_changes", "log_files"]}
+        options = {"compact_every": args.compact_every}
+        if args.job == "job-ledger":
+            query = jobs.job_ledger_stream(raw, stored, args.sink, args.checkpoint, trigger, **options)
+        else:
+            query = jobs.ledger_lag_stream(raw, args.sink, args.checkpoint, trigger, **options)
     query.awaitTermination()
 
 

@@ -103,15 +103,16 @@ class BatchParts:
             rows = rows.repartitionByRange(self.sort_by).sortWithinPartitions(self.sort_by)
         write_base(rows, f"{self.root}/{COPY}", upto, first)
 
-    def last_batch(self) -> int | None:
-        """The newest batch whose part is finished."""
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The newest batch (optionally below batch ``before``) whose part is finished."""
         found = finished_folders(self.spark, f"{self.root}/{BATCH_ID}=*")
-        return max((int(path.rpartition("=")[2]) for path in found), default=None)
+        batches = (int(path.rpartition("=")[2]) for path in found)
+        return max((batch for batch in batches if before is None or batch < before), default=None)
 
-    def latest(self) -> DataFrame:
+    def latest(self, before: int | None = None) -> DataFrame:
         """The part with the largest batch id (for sinks that hold whole versions)."""
-        last = self.last_batch()
-        return self.read(since=last or 0).drop(BATCH_ID)
+        last = self.last_batch(before)
+        return self.read(before=before, since=last or 0).drop(BATCH_ID)
 
 
 #: Ranges that a lookup of ids is reduced to, at most.
