@@ -31,6 +31,8 @@ SAMPLE_CHARS = 16_000
 PASSAGE = 16
 
 _SIZES, _BITS, _DIMENSIONS = (3, 4, 5), 17, 8
+#: Text whose n-grams are listed at once in training; each byte takes about a hundred for a moment.
+_TRAINING_BYTES = 1 << 18
 
 
 @dataclass
@@ -71,14 +73,13 @@ def passage_starts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first[:-1], counts) + inside * np.repeat(words, counts) // np.repeat(counts, counts), passages
 
 
-def _passage_sums(owner: np.ndarray, values: np.ndarray, bucket: np.ndarray, passages: int, step: int = 1 << 21) -> np.ndarray:
-    """Each passage's sum of its n-grams' values, worked out in slices to bound memory."""
-    total = np.zeros(passages)
-    for k in range(0, len(owner), step):
-        some = owner[k : k + step]
-        low = int(some[0])
-        sums = np.bincount(some - low, values[bucket[k : k + step]])
-        total[low : low + len(sums)] += sums
+def _passage_sums(counts: np.ndarray, values: np.ndarray, bucket: np.ndarray, step: int = 4096) -> np.ndarray:
+    """Each passage's sum of its n-grams' values, worked out for ``step`` passages at once to bound memory."""
+    total, ends = np.zeros(len(counts)), np.concatenate([[0], np.cumsum(counts)])
+    for low in range(0, len(counts), step):
+        some = counts[low : low + step]
+        mine = bucket[ends[low] : ends[low + len(some)]]
+        total[low : low + len(some)] = np.bincount(np.repeat(np.arange(len(some)), some), values[mine], minlength=len(some))
     return total
 
 
@@ -88,28 +89,27 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
     Both classes weigh the same in training; the probabilities are then shifted to a population
     with the given share of toxic texts.
     """
-    owners, buckets, text_of, base, row = [], [], [], 0, 0
-    for texts in chunks(column):
+    counts, buckets, text_of, row = [], [], [], 0
+    for texts in chunks(column, _TRAINING_BYTES):
         found = subwords(texts, _SIZES, _BITS)
         begin, first = passage_starts(found.words.first)
         word, bucket = found.listed() if len(begin) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         order = np.argsort(word, kind="stable")
-        owners.append((base + np.searchsorted(begin, word[order], side="right") - 1).astype(np.int32))
+        counts.append(np.bincount(np.searchsorted(begin, word, side="right") - 1, minlength=len(begin)))
         buckets.append(bucket[order].astype(np.int32))
         text_of.append(row + np.repeat(np.arange(len(texts)), np.diff(first)))
-        base, row = base + len(begin), row + len(texts)
-    owner, bucket, text = np.concatenate(owners), np.concatenate(buckets), np.concatenate(text_of)
-    del owners, buckets
+        row += len(texts)
+    count, bucket, text = np.concatenate(counts), np.concatenate(buckets), np.concatenate(text_of)
+    del buckets
     label = labels[text].astype(float)
-    sizes = np.maximum(_passage_sums(owner, np.ones(1 << _BITS), bucket, base), 1)
+    base, sizes = len(count), np.maximum(count, 1)
     random = np.random.default_rng(1)
     embeddings = random.normal(0, 0.1, (1 << _BITS, _DIMENSIONS)).astype(np.float32)
     softmax, bias = random.normal(0, 1, (_DIMENSIONS, 2)), np.zeros(2)
     adam = Adam(0.1)
     chosen = random.random(base) < 0.25  # at first, a passage has its text's label
     for number in range(rounds):
-        mine = chosen[owner]
-        some_owner, some_bucket = owner[mine], bucket[mine]
+        some_owner, some_bucket = np.repeat(np.flatnonzero(chosen), count[chosen]), bucket[np.repeat(chosen, count)]
         share = chosen / np.where(label > 0, (chosen & (label > 0)).sum(), (chosen & (label == 0)).sum()).clip(1)
         for _ in range(steps):
             direction = softmax[:, 1] - softmax[:, 0]
@@ -123,7 +123,7 @@ def train(column: pa.Array, labels: np.ndarray, toxic_share: float = 0.5, rounds
             adam.steps += 1
         model = SubwordBag(embeddings.astype(float) @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
         if number + 1 < rounds:
-            odds = _passage_sums(owner, model.weights, bucket, base) / sizes
+            odds = _passage_sums(count, model.weights, bucket) / sizes
             order = np.lexsort((-odds, text))
             best = order[np.concatenate([[True], np.diff(text[order]) > 0])] if len(order) else order
             chosen = random.random(base) < 0.1
