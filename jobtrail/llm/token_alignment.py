@@ -30,8 +30,8 @@ from jobtrail.llm.pretokens import Encoder, ragged
 from jobtrail.llm.scratch import written
 from jobtrail.llm.textscan import Texts, chunks, span_hashes
 
-#: Bytes of text encoded at once.
-PIECE_BYTES = 1 << 21
+#: Bytes of text encoded at once, and bytes of text whose links travel in one row.
+PIECE_BYTES, ROW_BYTES = 1 << 19, 1 << 23
 
 _LINKS = (
     "chunk long, keys array<{key}>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
@@ -185,15 +185,35 @@ def _list(values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _joined(pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """One list of id pairs with their counts for several pieces, and all links as packed places in it.
+
+    Each piece has its own pairs, its links as places among them, and the pairs' counts. Only
+    one piece's links are unpacked at a time, as texts have many more links than distinct pairs.
+    """
+    pairs, places = np.unique(np.concatenate([own for own, _, _ in pieces]).astype(np.int64), return_inverse=True)
+    counts = np.zeros(len(pairs), dtype=np.int64)
+    np.add.at(counts, places, np.concatenate([counts for _, _, counts in pieces]))
+    packer, packed, first = zstandard.ZstdCompressor(1).compressobj(size=4 * sum(len(links) for _, links, _ in pieces)), [], 0
+    for own, links, _ in pieces:
+        packed.append(packer.compress(places[first : first + len(own)].astype("<u4")[links].tobytes()))
+        first += len(own)
+    return pairs, counts, b"".join([*packed, packer.flush()])
+
+
 def _align(batches: Iterator[pa.RecordBatch], sources) -> Iterator[pa.RecordBatch]:
     aligner, number = Aligner.of(*sources.value), TaskContext.get().partitionId() << 32
-    for batch in filter(len, batches):
-        found = [aligner(texts) for texts in chunks(batch.column(1), PIECE_BYTES)]
-        n_a, n_b, n_links, digests, links = (np.concatenate([part[k] for part in found]) for k in range(5))
-        pairs, links, counts = np.unique(links.astype(np.int64), return_inverse=True, return_counts=True)
-        packed = zstandard.compress(links.astype("<u4").tobytes(), 1)
+    for batch in (batch.slice(part.first_row, len(part)) for batch in batches for part in chunks(batch.column(1), ROW_BYTES)):
+        found, pieces = [], []
+        for texts in chunks(batch.column(1), PIECE_BYTES):
+            *columns, links = aligner(texts)
+            own, links, counts = np.unique(links, return_inverse=True, return_counts=True)
+            found.append(columns)
+            pieces.append((own, links.astype(np.uint32), counts))
+        n_a, n_b, n_links, digests = (list(chain.from_iterable(part)) for part in zip(*found))
+        pairs, counts, packed = _joined(pieces)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), *map(_list, (batch.column(0), n_a, n_b, n_links, pa.array(digests.tolist(), pa.string()), pairs, counts)), pa.array([packed])],
+            [pa.array([number]), *map(_list, (batch.column(0), n_a, n_b, n_links, pa.array(digests, pa.string()), pairs, counts)), pa.array([packed])],
             ["chunk", "keys", "n_a", "n_b", "n_links", "groups_sha256", "pairs", "counts", "links"],
         )
         number += 1

@@ -3,9 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -81,3 +84,21 @@ def test_documents_equal_whole_text_encodings(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_documents(none, vocabulary("byte_bpe_50k.json"), _model()).collect() == []
+
+
+def test_memory_of_a_batch_is_a_few_bytes_a_link(monkeypatch):
+    monkeypatch.setattr(token_alignment, "PIECE_BYTES", 1 << 16)
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    sources = SimpleNamespace(value=(vocabulary("byte_bpe_50k.json"), _model()))
+    text = " " + " ".join(random.Random(2).choices("the old house by a river has seven blue doors and no roof".split(), k=10_000))
+    batch = lambda count: pa.record_batch({"key": pa.array(range(count)), "text": pa.array([text] * count)})
+    (one,) = token_alignment._align(iter([batch(1)]), sources)  # also loads the tokenizers
+    tracemalloc.start()
+    (many,) = token_alignment._align(iter([batch(100)]), sources)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert many["pairs"] == one["pairs"]
+    assert many["counts"][0].as_py() == [100 * count for count in one["counts"][0].as_py()]
+    links = sum(many["n_links"][0].as_py())
+    assert links == sum(many["counts"][0].as_py()) > 900_000
+    assert peak < 24 * links
