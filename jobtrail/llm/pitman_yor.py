@@ -17,7 +17,7 @@ the sweep before, and each bucket keeps its own copy of the parent while it samp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -50,8 +50,12 @@ def _packed(values: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
 
 
+def _each(column: pa.ChunkedArray | pa.Array, kind: str) -> Iterator[np.ndarray]:
+    return (np.frombuffer(zstandard.decompress(value.as_buffer()), dtype=kind) for value in column)
+
+
 def _unpacked(column: pa.ChunkedArray | pa.Array, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(value), dtype=kind) for value in column.to_pylist()]
+    return [*_each(column, kind)]
 
 
 def _message(kind: str, chunk: int | None, bucket: int, *values: np.ndarray) -> dict:
@@ -128,12 +132,46 @@ def _slices(buckets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return order, [(k, slice(a, b)) for k, a, b in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(order)])]
 
 
-def _pairs(tokens: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts and followers of a chunk's distinct word pairs, and each token's pair."""
-    tokens = tokens.astype(np.int64)
-    before = np.concatenate([[np.searchsorted(names, _END)], tokens[:-1]])
-    codes, pair = np.unique(before * len(names) + tokens, return_inverse=True)
-    return codes // len(names), codes % len(names), pair
+def _codes(tokens: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Each token's word pair in one number: the word before it times the vocabulary's size, plus its own word."""
+    codes = np.empty(len(tokens), dtype=np.int64)
+    codes[0], codes[1:] = np.searchsorted(names, _END), tokens[:-1]
+    codes *= len(names)
+    codes += tokens
+    return codes
+
+
+def _learnt_pairs(tokens: np.ndarray, names: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts and followers of a chunk's distinct word pairs, and how often each is learnt from."""
+    codes = _codes(tokens, names)
+    codes *= 2  # the last bit says whether the token is learnt from
+    codes += learnt
+    codes.sort()
+    marks = (codes & 1).astype(np.uint8)
+    codes >>= 1
+    first = _firsts(codes)
+    return *np.divmod(codes[first], len(names)), np.add.reduceat(marks, first, dtype=np.int64)
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of an ordered array comes first."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def _distinct(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct values of several arrays, in order; only one array is held whole at a time."""
+    found = []
+    for part in parts:
+        part = np.sort(part)
+        found.append(part[_firsts(part)])
+    values = np.concatenate(found)
+    values.sort()
+    return values[_firsts(values)]
+
+
+def _places(known: np.ndarray, parts: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Where the values of each array stand in ``known``, which has them all in order."""
+    return [np.searchsorted(known, part).astype(np.uint32) for part in parts]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], deal: Deal, kind: str) -> Iterator[pa.RecordBatch]:
@@ -147,8 +185,7 @@ def _ask(batches: Iterator[pa.RecordBatch], deal: Deal, kind: str) -> Iterator[p
                 sent = [names[order], seen[order], np.zeros(len(names), dtype=np.int64)]
             else:
                 tokens = np.frombuffer(zstandard.decompress(row["tokens"]), dtype=np.uint32)
-                one, other, pair = _pairs(tokens, names)
-                counts = np.bincount(pair, np.repeat(row["learnt"], row["sizes"]), minlength=len(one)).astype(np.int64)
+                one, other, counts = _learnt_pairs(tokens, names, np.repeat(row["learnt"], row["sizes"]))
                 order, slices = _slices(deal.of_pairs(names[one], names[other]))
                 sent = [names[one][order], names[other][order], counts[order]]
             for bucket, where in slices:
@@ -210,22 +247,25 @@ def sample_tables(
 
 def _seat_pairs(key: tuple, table: pa.Table, deal: Deal) -> pa.Table:
     """Seat a bucket's word pairs and answer the chunks; the tables go on to the parent."""
-    contexts, following, counts = (_unpacked(table[name], kind) for name, kind in (("one", "u8"), ("two", "u8"), ("three", "i8")))
-    ends = np.cumsum([len(part) for part in counts]).tolist()
-    names, context = np.unique(np.concatenate(contexts), return_inverse=True)
-    dishes, dish = np.unique(np.concatenate(following), return_inverse=True)
-    codes, pair = np.unique(context * len(dishes) + dish, return_inverse=True)
-    customers = np.bincount(pair, np.concatenate(counts)).astype(np.int64)
-    context, dish = codes // len(dishes), codes % len(dishes)
+    # A bucket gets most pairs from many chunks, so what the chunks sent is unpacked one by one.
+    names, dishes = (_distinct(_each(table[name], "u8")) for name in ("one", "two"))
+    context, dish = (_places(known, _each(table[name], "u8")) for known, name in ((names, "one"), (dishes, "two")))
+    coded = lambda: (one.astype(np.int64) * len(dishes) + other for one, other in zip(context, dish))
+    codes = _distinct(coded())
+    pairs = _places(codes, coded())
+    customers = np.zeros(len(codes), dtype=np.int64)
+    for pair, counts in zip(pairs, _each(table["three"], "i8")):
+        np.add.at(customers, pair, counts)
+    context, dish = np.divmod(codes, len(dishes))
+    del codes
     parts = deal.parts_of(names)
     mean, last = sample_tables(customers, context, dish, parts, np.random.default_rng(key[0].as_py()))
 
-    own = (customers - DISCOUNT * mean)[pair].astype(np.float32)
     everyone, tables = np.bincount(context, customers), np.bincount(context, mean)
-    sums = [values[context][pair].astype(np.float32) for values in (everyone, tables)]
+    answers = [values.astype(np.float32) for values in (customers - DISCOUNT * mean, everyone[context], tables[context])]
     rows = [
-        _message("pairs", chunk, key[0].as_py(), *(values[a:b] for values in (own, *sums)))
-        for chunk, a, b in zip(table["chunk"].to_pylist(), [0, *ends], ends)
+        _message("pairs", chunk, key[0].as_py(), *(values[pair] for values in answers))
+        for chunk, pair in zip(table["chunk"].to_pylist(), pairs)
     ]
     sent = np.bincount(dish, last, minlength=len(dishes)).astype(np.int64)
     order, slices = _slices(deal.of_words(dishes))
@@ -284,7 +324,9 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table, deal: Deal, totals: n
     fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * tables) / (vocabulary + 1)
     parent = (answered("words", "one", "f8", order) + fresh) / (PARENT_STRENGTH + customers)
 
-    one, other, pair = _pairs(tokens, names)
+    codes = _codes(tokens, names)
+    distinct = _distinct([codes])
+    one, other = np.divmod(distinct, len(names))
     order = _slices(deal.of_pairs(names[one], names[other]))[0]
     own, everyone, around = (answered("pairs", column, "f4", order).astype(float) for column in ("one", "two", "three"))
     if len(shared[0]):
@@ -298,7 +340,7 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table, deal: Deal, totals: n
     return pa.table({
         name: texts["keys"].combine_chunks().flatten(), "held_out": pa.array(~np.array(row["learnt"])),
         "n_tokens": pa.array(row["sizes"], pa.int64()), "n_known": summed((seen > 0).astype(np.int64)[tokens]),
-        "train_tokens": pa.array(np.full(len(starts), int(learnt))), "base_score": summed(base[tokens]), "score": summed(chance[pair]),
+        "train_tokens": pa.array(np.full(len(starts), int(learnt))), "base_score": summed(base[tokens]), "score": summed(chance[np.searchsorted(distinct, codes)]),
     })
 
 

@@ -2,10 +2,12 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobtrail.llm import pitman_yor
@@ -98,3 +100,19 @@ def test_counts_and_word_scores_equal_plain_counts(spark, texts, monkeypatch):
 
 def test_empty_table(spark):
     assert pitman_yor.score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_memory_of_a_bucket_is_a_few_bytes_a_pair_sent():
+    contexts, following = (part.ravel().astype(np.uint64) for part in np.meshgrid(np.arange(200), np.arange(100), indexing="ij"))
+    chunks, counts = 50, np.arange(len(contexts)) % 2
+    sent = [pitman_yor._message("pairs", chunk, 0, contexts, following, counts) for chunk in range(chunks)]
+    table = pa.Table.from_pylist(sent, pitman_yor._ARROW)
+    tracemalloc.start()
+    found = pitman_yor._seat_pairs((pa.scalar(0),), table, pitman_yor.Deal(1, {}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    answers = [row for row in found.to_pylist() if row["kind"] == "pairs"]
+    assert [row["chunk"] for row in answers] == [*range(chunks)]
+    # Each context was seen 50 times for each chunk.
+    assert all((values == 50 * chunks).all() for values in pitman_yor._unpacked(found.filter(pa.compute.equal(found["kind"], "pairs"))["two"], "f4"))
+    assert peak < 32 * chunks * len(contexts)
